@@ -31,8 +31,8 @@ def inner_folds(folded: DataFrame, k_outer: int = OUTER_FOLDS, k_inner: int = IN
 
     One row per (outer_fold, training row): the row's columns plus outer_fold and inner_fold.
     """
-    outer = F.explode(F.array(*[F.lit(f) for f in range(1, k_outer + 1)]))
-    train = folded.withColumn("outer_fold", outer.cast("int")).where(F.col(fold_col) != F.col("outer_fold"))
+    outer = F.explode(F.array(*[F.lit(f).cast("int") for f in range(1, k_outer + 1)]))
+    train = folded.withColumn("outer_fold", outer).where(F.col(fold_col) != F.col("outer_fold"))
     inner_seed = (F.lit(seed + INNER_SEED_OFFSET) + F.col("outer_fold")).cast("string")
     ranked = seeded_rank(train, id_col, inner_seed, ["outer_fold", label_col], rank_col="_rank")
     return ranked.withColumn("inner_fold", ((F.col("_rank") - 1) % k_inner + 1).cast("int")).drop("_rank")
@@ -40,7 +40,7 @@ def inner_folds(folded: DataFrame, k_outer: int = OUTER_FOLDS, k_inner: int = IN
 
 def fold_split(folded: DataFrame, k: int = OUTER_FOLDS, id_col: str = "scan_id", fold_col: str = "fold") -> DataFrame:
     """One row per (outer_fold, row): 'test' for the row's own fold, else 'train'."""
-    outer = F.explode(F.array(*[F.lit(f) for f in range(1, k + 1)])).cast("int")
+    outer = F.explode(F.array(*[F.lit(f).cast("int") for f in range(1, k + 1)]))
     return (
         folded.select(id_col, fold_col, outer.alias("outer_fold"))
         .select("outer_fold", id_col, fold_col,
