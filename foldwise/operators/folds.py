@@ -1,13 +1,14 @@
 """Stratified, seeded fold assignment.
 
-Within each class, rows are ordered by md5('seed:id') (ties by id) and dealt round-robin, so
-fold sizes within a class differ by at most one and the deal depends only on seed, id and
+Within each class, rows are ordered by md5('seed:id') (ties by id) and dealt round-robin, each
+class continuing the deal where the previous class (in code order) stopped. Fold sizes within a
+class, and the fold totals, differ by at most one, and the deal depends only on seed, id and
 class. The rank is computed bucket by bucket (``seeded_rank``), never as one window per class.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.ranking import seeded_rank
@@ -18,11 +19,22 @@ SEED = 42
 INNER_SEED_OFFSET = 100
 
 
+def class_offsets(df: DataFrame, label_col: str, groups=()) -> DataFrame:
+    """Rows of the lower classes within each group: where each class's deal starts."""
+    groups = list(groups)
+    counts = df.groupBy(*groups, label_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy(label_col).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (group, class): a table bounded by folds x classes.
+    return counts.select(*groups, label_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+
+
 def stratified_folds(df: DataFrame, k: int = OUTER_FOLDS, seed: int = SEED, id_col: str = "scan_id",
                      label_col: str = "class_code", fold_col: str = "fold") -> DataFrame:
-    """``df`` with ``fold_col`` in 1..k added, balanced within every class."""
+    """``df`` with ``fold_col`` in 1..k added, balanced within every class and overall."""
     ranked = seeded_rank(df, id_col, seed, [label_col], rank_col="_rank")
-    return ranked.withColumn(fold_col, ((F.col("_rank") - 1) % k + 1).cast("int")).drop("_rank")
+    starts = F.broadcast(class_offsets(df, label_col))
+    return ranked.join(starts, label_col).withColumn(
+        fold_col, ((F.col("_start") + F.col("_rank") - 1) % k + 1).cast("int")).drop("_rank", "_start")
 
 
 def inner_folds(folded: DataFrame, k_outer: int = OUTER_FOLDS, k_inner: int = INNER_FOLDS, seed: int = SEED,
@@ -35,7 +47,9 @@ def inner_folds(folded: DataFrame, k_outer: int = OUTER_FOLDS, k_inner: int = IN
     train = folded.withColumn("outer_fold", outer).where(F.col(fold_col) != F.col("outer_fold"))
     inner_seed = (F.lit(seed + INNER_SEED_OFFSET) + F.col("outer_fold")).cast("string")
     ranked = seeded_rank(train, id_col, inner_seed, ["outer_fold", label_col], rank_col="_rank")
-    return ranked.withColumn("inner_fold", ((F.col("_rank") - 1) % k_inner + 1).cast("int")).drop("_rank")
+    starts = F.broadcast(class_offsets(train, label_col, ["outer_fold"]))
+    return ranked.join(starts, ["outer_fold", label_col]).withColumn(
+        "inner_fold", ((F.col("_start") + F.col("_rank") - 1) % k_inner + 1).cast("int")).drop("_rank", "_start")
 
 
 def fold_split(folded: DataFrame, k: int = OUTER_FOLDS, id_col: str = "scan_id", fold_col: str = "fold") -> DataFrame:

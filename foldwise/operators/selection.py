@@ -347,3 +347,38 @@ def grid_search(rows: DataFrame, classifier: str, n_classes: int, grid: dict | N
     best, table = _choose(per_cand, len(cands))
     out = [(c + 1, as_text(cands[c]), mean, c == best) for c, mean in table]
     return out, cands[best]
+
+
+@dataclass
+class FallbackFit:
+    model: object | None
+    params: dict          # chosen parameters as text, or {'status': ...}
+    status: str
+    error: str | None
+
+
+def fit_with_fallback(train: DataFrame, classifier: str, n_classes: int, grid: dict | None = None,
+                      defaults: dict | None = None, k_inner: int = INNER_FOLDS) -> FallbackFit:
+    """Grid search then refit; on failure the default parameters; on failure no model.
+
+    No grid means a direct fit ('No GridSearch'). The status and the error text are returned.
+    """
+    grid = GRIDS.get(classifier, {}) if grid is None else grid
+    defaults = DEFAULTS.get(classifier, {}) if defaults is None else defaults
+    d = len(train.select("features").first()["features"])
+    if not candidates(grid):
+        try:
+            return FallbackFit(fit_classifier(classifier, train, n_classes, d, defaults), {"status": NO_SEARCH},
+                               NO_SEARCH, None)
+        except Exception:  # the fold is dropped; the error is kept
+            return FallbackFit(None, {"status": DEFAULT_FAILED}, DEFAULT_FAILED, traceback.format_exc(limit=3))
+    try:
+        _, best = grid_search(train.select("scan_id", "features", "class_code"), classifier, n_classes, grid, k_inner)
+        return FallbackFit(fit_classifier(classifier, train, n_classes, d, best), as_text(best), "Tuned", None)
+    except Exception:  # fall back to the default parameters
+        search_error = traceback.format_exc(limit=3)
+    try:
+        model = fit_classifier(classifier, train, n_classes, d, defaults)
+        return FallbackFit(model, {"status": SEARCH_FAILED}, SEARCH_FAILED, search_error)
+    except Exception:  # neither fit worked
+        return FallbackFit(None, {"status": ALL_FAILED}, ALL_FAILED, search_error + traceback.format_exc(limit=3))

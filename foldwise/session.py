@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -18,6 +19,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
