@@ -81,6 +81,8 @@ def _inner_key(o: int, i: int, c: int) -> str:
 def _choose(scores: dict[tuple, list[float]], n_candidates: int) -> tuple[int, list]:
     """Highest mean inner F1, lowest candidate number on ties."""
     rows, best, best_c = [], -1.0, 0
+    if n_candidates == 1 and not scores:
+        return 0, [(0, float("nan"))]
     for c in range(n_candidates):
         vals = scores.get(c, [])
         mean = float(np.mean(vals)) if vals else float("nan")
@@ -143,8 +145,9 @@ def _nb_path(rows, n_classes, k_outer):
 
 
 def _linear_path(rows, cands, n_classes, d, k_outer, k_inner):
+    inner_range = range(0, k_inner + 1) if len(cands) > 1 else [0]
     problems = [Problem(o, i, c, float(p["C"]), str(p["penalty"]))
-                for o in range(1, k_outer + 1) for i in range(0, k_inner + 1) for c, p in enumerate(cands)]
+                for o in range(1, k_outer + 1) for i in inner_range for c, p in enumerate(cands)]
     weights = fit_many(rows.select("features", "class_code", "fold", "inner"), problems, n_classes, d)
     wmap = {_inner_key(p.outer, p.inner, p.candidate): w for p, w in weights.items()}
     # Inner held-out rows: each outer training row is scored by every candidate of its inner fold.
@@ -153,8 +156,8 @@ def _linear_path(rows, cands, n_classes, d, k_outer, k_inner):
         .where(F.col("fold") != F.col("o")) \
         .withColumn("i", F.element_at("inner", F.col("o"))) \
         .withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(len(cands) - 1))))
-    scored = score_linear(inner_rows, wmap, F.concat_ws(":", "o", "i", "c"))
-    f1 = _inner_f1(scored, ["o", "c", "i"])
+    f1 = _inner_f1(score_linear(inner_rows, wmap, F.concat_ws(":", "o", "i", "c")), ["o", "c", "i"]) \
+        if len(cands) > 1 else {}
     return _finish(rows, cands, f1, k_outer, lambda chosen: score_linear(
         rows, wmap, F.concat_ws(":", F.col("fold"), F.lit(0), _chosen_expr(chosen))))
 
@@ -183,7 +186,7 @@ def _finish(rows, cands, f1, k_outer, outer_scorer):
 def _boost_path(rows, cands, n_classes, k_outer, k_inner):
     specs = []
     for o in range(1, k_outer + 1):
-        for i in range(0, k_inner + 1):
+        for i in (range(0, k_inner + 1) if len(cands) > 1 else [0]):
             for c, p in enumerate(cands):
                 specs.append(gb.BoostSpec(o, i, c, int(p["n_estimators"]), float(p["learning_rate"]),
                                           int(p["max_depth"]), float(p["gamma"]), float(p["subsample"])))
@@ -191,7 +194,7 @@ def _boost_path(rows, cands, n_classes, k_outer, k_inner):
     held = gb.heldout_frame(res, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
     inner_preds = held.where(F.col("inner") > 0).withColumnRenamed("outer", "o") \
         .withColumnRenamed("candidate", "c").withColumnRenamed("inner", "i")
-    f1 = _inner_f1(inner_preds, ["o", "c", "i"])
+    f1 = _inner_f1(inner_preds, ["o", "c", "i"]) if len(cands) > 1 else {}
 
     def outer_scorer(chosen):
         pick = F.element_at(F.create_map(*[x for o, c in chosen.items() for x in (F.lit(o), F.lit(c))]),
@@ -205,7 +208,9 @@ def _boost_path(rows, cands, n_classes, k_outer, k_inner):
 
 def _generic_path(rows, classifier, cands, defaults, n_classes, d, k_outer, k_inner):
     """One fit per (outer, inner, candidate), run concurrently; then refits of the winners."""
-    tasks = [(o, i, c) for o in range(1, k_outer + 1) for i in range(1, k_inner + 1) for c in range(len(cands))]
+    # A single candidate always wins its search, so only the refits are needed.
+    tasks = [(o, i, c) for o in range(1, k_outer + 1) for i in range(1, k_inner + 1) for c in range(len(cands))] \
+        if len(cands) > 1 else []
 
     def inner_task(t):
         o, i, c = t

@@ -166,25 +166,29 @@ def _folded(ps) -> DataFrame:
     return deal_outer(ps.features)
 
 
+def coded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """scan_id and class code of every cleaned row (one per study row; no statistics needed)."""
+    st = study(spark, folder)
+    labels = label_dictionary(st)
+    return st.select("scan_id", encode_expr("class_label", labels).alias("class_code"))
+
+
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five stratified, seeded outer folds; writes the assignment for reuse."""
-    ps = prepare(spark, folder)
     out = work_folder(spark, "outer-folds")
-    _folded(ps).select("scan_id", "class_code", "fold").write.mode("overwrite").parquet(out)
+    deal_outer(coded_rows(spark, folder)).select("scan_id", "class_code", "fold").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def inner_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Three stratified inner folds of every outer fold's training rows."""
-    ps = prepare(spark, folder)
-    return deal_inner(_folded(ps).select("scan_id", "class_code", "fold")).select(
-        "outer_fold", "scan_id", "class_code", "inner_fold")
+    return deal_inner(deal_outer(coded_rows(spark, folder))).select("outer_fold", "scan_id", "class_code",
+                                                                    "inner_fold")
 
 
 def fold_split(spark: SparkSession, folder: str) -> DataFrame:
     """Training or test role of every cleaned row in every outer fold."""
-    ps = prepare(spark, folder)
-    return split_rows(_folded(ps))
+    return split_rows(deal_outer(coded_rows(spark, folder)))
 
 
 def nb_fold_predictions(folded: DataFrame, n_classes: int, folds=range(1, OUTER_FOLDS + 1)) -> DataFrame:

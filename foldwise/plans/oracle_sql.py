@@ -137,7 +137,6 @@ dict AS (SELECT class_label, CAST(row_number() OVER (ORDER BY class_label) - 1 A
 SELECT scan_id, class_label, class_code FROM study JOIN dict USING (class_label)
 """
 
-NULL_REPORT_SQL = None  # unpivot of every column; checked in tests against pandas instead
 
 # ---------------------------------------------------------------- held-out predictions
 
@@ -292,3 +291,61 @@ FROM wins w JOIN counted c USING (classifier, data)"""
 FOLD_TIME_SUMMARY_SQL = f"""WITH {_FOLDS}
 SELECT data, classifier, count(*) AS folds, sum(fold_seconds) AS total_seconds, avg(fold_seconds) AS mean_seconds,
   max(fold_seconds) AS max_seconds FROM fs GROUP BY ALL"""
+
+# ---------------------------------------------------------------- raw table checks and folds
+
+from foldwise.schema import SCAN_SCHEMA  # noqa: E402
+
+_FIELDS = [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(SCAN_SCHEMA.fields, start=1)]
+
+
+def _missing(name: str, kind: str) -> str:
+    return f"({name} IS NULL OR isnan({name}))" if kind == "double" else f"({name} IS NULL)"
+
+
+LOAD_SCANS_SQL = f"SELECT * REPLACE ({_NAN_FREE}) FROM grain_scans"
+
+PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, CAST({i} AS INTEGER) AS col_position, '{k}' AS data_type, "
+    f"CAST(count_if(NOT {_missing(n, k)}) AS BIGINT) AS present, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM grain_scans" for n, i, k in _FIELDS)
+
+NULL_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, CAST(count_if({_missing(n, k)}) AS BIGINT) AS missing, "
+    f"100.0 * count_if({_missing(n, k)}) / count(*) AS missing_pct FROM grain_scans" for n, _, k in _FIELDS)
+
+_CODED = f"""
+{STUDY_ROWS_CTE},
+dict AS (SELECT class_label, CAST(row_number() OVER (ORDER BY class_label) - 1 AS INTEGER) AS class_code
+         FROM (SELECT DISTINCT class_label FROM study)),
+coded AS (SELECT scan_id, class_code FROM study JOIN dict USING (class_label)),
+ranked AS (SELECT scan_id, class_code,
+             row_number() OVER (PARTITION BY class_code ORDER BY md5('42:' || CAST(scan_id AS VARCHAR)), scan_id) AS rk
+           FROM coded),
+starts AS (SELECT class_code, coalesce(sum(n) OVER (ORDER BY class_code ROWS BETWEEN UNBOUNDED PRECEDING
+                                                    AND 1 PRECEDING), 0) AS st
+           FROM (SELECT class_code, count(*) AS n FROM coded GROUP BY class_code)),
+folded AS (SELECT scan_id, class_code, CAST((st + rk - 1) % 5 + 1 AS INTEGER) AS fold
+           FROM ranked JOIN starts USING (class_code))
+"""
+
+STRATIFIED_FOLDS_SQL = f"WITH {_CODED} SELECT scan_id, class_code, fold FROM folded"
+
+FOLD_SPLIT_SQL = f"""WITH {_CODED}
+SELECT CAST(o.outer_fold AS INTEGER) AS outer_fold, f.scan_id, f.fold,
+  CASE WHEN f.fold = o.outer_fold THEN 'test' ELSE 'train' END AS role
+FROM folded f, (SELECT unnest(range(1, 6)) AS outer_fold) o"""
+
+ONE_HOT_SQL = f"""WITH {STUDY_ROWS_CTE}
+SELECT scan_id, {", ".join(
+    f"CAST(coalesce(station = 'ST-{i:02d}', false) AS INTEGER) AS station_ST_{i:02d}" for i in range(2, 15))}
+FROM study"""
+
+DECODE_LABEL_SQL = f"""WITH {STUDY_ROWS_CTE},
+dict AS (SELECT class_label, CAST(row_number() OVER (ORDER BY class_label) - 1 AS INTEGER) AS class_code
+         FROM (SELECT DISTINCT class_label FROM study)),
+preds AS (SELECT DISTINCT ON (run_id, data, classifier, row_id) * FROM heldout_predictions
+          ORDER BY run_id, data, classifier, row_id)
+SELECT p.run_id, p.data, p.classifier, p.row_id, coalesce(a.class_label, CAST(p.actual AS VARCHAR)) AS actual_label,
+  coalesce(b.class_label, CAST(p.predicted AS VARCHAR)) AS predicted_label
+FROM preds p LEFT JOIN dict a ON a.class_code = p.actual LEFT JOIN dict b ON b.class_code = p.predicted"""

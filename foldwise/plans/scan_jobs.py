@@ -67,13 +67,13 @@ def shape_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inject_missing(spark: SparkSession, folder: str) -> DataFrame:
-    """Study rows with 5% of MajorAxisLength and EquivDiameter (same rows) and 35% of Solidity blanked."""
-    return cleaning.inject_missing(shape_frame(spark, folder))
-
-
-def inject_missing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Null counts per column after injection."""
-    return profiling.null_report(inject_missing(spark, folder))
+    """Study rows with 5% of MajorAxisLength and EquivDiameter (same rows) and 35% of Solidity
+    blanked; writes the rows and their null counts per column."""
+    out = work_folder(spark, "injected-missing")
+    cleaning.inject_missing(shape_frame(spark, folder)).write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    profiling.null_report(rows).write.mode("overwrite").parquet(f"{out}/null_report")
+    return rows
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:

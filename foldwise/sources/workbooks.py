@@ -27,6 +27,8 @@ OUTPUT_COLUMNS = ["upload_id", "row_number"] + EXPECTED
 SHEET_SCHEMA = ("sheetData struct<row: array<struct<_r: string, c: array<struct<_r: string, _t: string, v: string, "
                 "`is`: struct<t: string, r: array<struct<t: string>>>>>>>>")
 STRINGS_SCHEMA = "si array<struct<t: string, r: array<struct<t: string>>>>"
+# Cell text is kept exactly as stored, surrounding spaces included.
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 
 _SHEET = re.compile(rb"<sheet\b[^>]*?\br:id=\"([^\"]+)\"")
 _REL = re.compile(rb"<Relationship\b[^>]*?\bId=\"([^\"]+)\"[^>]*?\bTarget=\"([^\"]+)\"|"
@@ -102,7 +104,7 @@ def _rich_text(struct_col) -> F.Column:
 def parse_sheets(sheets: DataFrame) -> DataFrame:
     """Typed rows from parsed sheets: upload_id, row_number, 16 shape doubles and Class text."""
     ok = sheets.where(F.col("error").isNull())
-    rows = ok.select("upload_id", F.posexplode(F.from_xml("sheet_xml", SHEET_SCHEMA)["sheetData"]["row"])
+    rows = ok.select("upload_id", F.posexplode(F.from_xml("sheet_xml", SHEET_SCHEMA, XML_OPTIONS)["sheetData"]["row"])
                      .alias("rpos", "row"))
     cells = rows.select(
         "upload_id", F.coalesce(F.col("row._r").cast("int"), F.col("rpos") + 1).alias("sheet_row"),
@@ -113,7 +115,7 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
         .alias("col"),
         F.col("cell._t").alias("t"), F.col("cell.v").alias("v"), _rich_text(F.col("cell.is")).alias("inline"))
     strings = ok.where(F.col("strings_xml").isNotNull()).select(
-        "upload_id", F.posexplode(F.from_xml("strings_xml", STRINGS_SCHEMA)["si"]).alias("idx", "si")) \
+        "upload_id", F.posexplode(F.from_xml("strings_xml", STRINGS_SCHEMA, XML_OPTIONS)["si"]).alias("idx", "si")) \
         .select("upload_id", "idx", _rich_text(F.col("si")).alias("shared"))
     shared_ref = F.when(F.col("t") == "s", F.col("v").cast("int"))
     resolved = cells.withColumn("idx", shared_ref).join(strings, ["upload_id", "idx"], "left").select(
