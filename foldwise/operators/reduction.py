@@ -1,7 +1,7 @@
 """Principal component and Fisher discriminant analysis over a features array column.
 
-The pass over rows is one Spark aggregation of means and covariances (per class for LDA);
-only the d x d eigenproblem runs on the driver. Scores are column arithmetic with literal
+The pass over rows computes means and scatter matrices (per class for LDA) as per-partition
+NumPy partial sums reduced by Spark; only the d x d eigenproblem runs on the driver. Scores are column arithmetic with literal
 coefficients, so projecting costs one projection of the rows.
 """
 
@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.partials import as_arrays, matrix, reduce_partials
+
 LDA_COMPONENTS = 3
 
 
@@ -21,24 +23,6 @@ def _x(features: str, j: int) -> Column:
     return F.col(features)[j]
 
 
-def covariance_aggs(d: int, features: str = "features", kind: str = "samp") -> list[Column]:
-    cov = F.covar_samp if kind == "samp" else F.covar_pop
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(_x(features, j)).alias(f"_m{j}") for j in range(d)]
-    aggs += [cov(_x(features, i), _x(features, j)).alias(f"_c{i}_{j}") for i in range(d) for j in range(i, d)]
-    return aggs
-
-
-def _unpack(row, d: int) -> tuple[int, np.ndarray, np.ndarray]:
-    mean = np.array([row[f"_m{j}"] for j in range(d)], dtype=float)
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            v = row[f"_c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
-    return row["_n"], mean, cov
-
-
 def feature_count(df: DataFrame, features: str = "features") -> int:
     first = df.select(F.size(features).alias("d")).first()
     if first is None:
@@ -46,21 +30,60 @@ def feature_count(df: DataFrame, features: str = "features") -> int:
     return first["d"]
 
 
+def scatter_matrices(df: DataFrame, features: str = "features", label: str | None = None
+                     ) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
+    """{class (0 without ``label``): (count, mean vector, centred scatter matrix)}.
+
+    Two passes of per-partition NumPy partial sums: the means, then the scatter about them, so
+    the result is as accurate as a two-pass covariance. Only d x d sums per class are collected.
+    """
+    cols = [features] + ([label] if label else [])
+    data = df.select(*cols)
+
+    def keys_of(pdf):
+        return pdf[label].to_numpy() if label else np.zeros(len(pdf), dtype=np.int64)
+
+    def sums(pdf):
+        x = matrix(pdf[features])
+        if not len(x):
+            return {}
+        k = keys_of(pdf)
+        return {(int(c),): np.concatenate([[float((k == c).sum())], x[k == c].sum(axis=0)]) for c in np.unique(k)}
+
+    totals = as_arrays(reduce_partials(data, sums, 1), 1)
+    means = {key[0]: (int(a[0]), a[1:] / a[0]) for key, a in totals.items()}
+
+    def scatter(pdf):
+        x = matrix(pdf[features])
+        if not len(x):
+            return {}
+        k = keys_of(pdf)
+        out = {}
+        for c in np.unique(k):
+            xc = x[k == c] - means[int(c)][1]
+            out[(int(c),)] = (xc.T @ xc).ravel()
+        return out
+
+    d = len(next(iter(means.values()))[1]) if means else 0
+    sc = as_arrays(reduce_partials(data, scatter, 1), 1)
+    return {c: (n, mu, sc[(c,)].reshape(d, d)) for c, (n, mu) in means.items()}
+
+
 def mean_and_covariance(df: DataFrame, features: str = "features", d: int | None = None):
-    """Row count, mean vector and sample covariance matrix of the features, in one aggregation."""
-    d = feature_count(df, features) if d is None else d
-    row = df.agg(*covariance_aggs(d, features, "samp")).first()
-    return _unpack(row, d)
+    """Row count, mean vector and sample covariance matrix of the features."""
+    stats = scatter_matrices(df, features)
+    if not stats:
+        raise ValueError("empty input")
+    n, mean, scatter = stats[0]
+    return n, mean, scatter / max(n - 1, 1)
 
 
 def covariance_pairs(df: DataFrame, names: Sequence[str], features: str = "features") -> DataFrame:
     """(feature_a, feature_b, covariance) for every unordered pair, diagonal included."""
+    _, _, cov = mean_and_covariance(df, features)
     d = len(names)
-    row = df.agg(*[F.covar_samp(_x(features, i), _x(features, j)).alias(f"_c{i}_{j}")
-                   for i in range(d) for j in range(i, d)])
-    cells = [F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
-                      F.col(f"_c{i}_{j}").alias("covariance")) for i in range(d) for j in range(i, d)]
-    return row.select(F.explode(F.array(*cells)).alias("s")).select("s.*")
+    rows = [(names[i], names[j], float(cov[i, j])) for i in range(d) for j in range(i, d)]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, covariance double")
 
 
 def _fix_signs(vectors: np.ndarray) -> np.ndarray:
@@ -132,33 +155,20 @@ def projection(features: str, mean: Sequence[float], axes: Sequence[Sequence[flo
 
 # ---------------------------------------------------------------- discriminant analysis
 
-def class_moments(df: DataFrame, label: str = "class_code", features: str = "features", d: int | None = None,
-                  keys: Sequence[str] = ()):
-    """Per (keys, class): count, mean vector and population covariance, in one grouped aggregation."""
-    d = feature_count(df, features) if d is None else d
-    rows = df.groupBy(*keys, label).agg(*covariance_aggs(d, features, "pop")).collect()
-    out = {}
-    for r in rows:
-        n, mean, cov = _unpack(r, d)
-        out[tuple(r[k] for k in keys) + (r[label],)] = (n, mean, cov)
-    return out
+def class_moments(df: DataFrame, label: str = "class_code", features: str = "features") -> dict:
+    """Per class: count, mean vector and population covariance."""
+    return {c: (n, mu, sc / n) for c, (n, mu, sc) in scatter_matrices(df, features, label).items()}
 
 
 def class_scatter(df: DataFrame, names: Sequence[str], label: str = "class_code",
                   features: str = "features") -> DataFrame:
     """Per (class, feature): class rows, share of all rows, mean and population variance."""
-    d = len(names)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for j in range(d):
-        aggs += [F.avg(_x(features, j)).alias(f"_m{j}"), F.var_pop(_x(features, j)).alias(f"_v{j}")]
-    per_class = df.groupBy(label).agg(*aggs)
-    total = F.sum("n_rows").over(Window.partitionBy())
-    cells = [F.struct(F.lit(names[j]).alias("feature"), F.col(f"_m{j}").alias("mean"),
-                      F.col(f"_v{j}").alias("var_pop")) for j in range(d)]
-    shared = per_class.withColumn("share", F.col("n_rows") / total)
-    return shared.select(F.col(label).cast("int").alias("class_code"), F.col("n_rows").cast("long"), "share",
-                         F.explode(F.array(*cells)).alias("s")) \
-        .select("class_code", "s.feature", "n_rows", "share", "s.mean", "s.var_pop")
+    stats = scatter_matrices(df, features, label)
+    total = sum(n for n, _, _ in stats.values())
+    rows = [(int(c), name, int(n), n / total, float(mu[j]), float(sc[j, j] / n))
+            for c, (n, mu, sc) in sorted(stats.items()) for j, name in enumerate(names)]
+    return df.sparkSession.createDataFrame(rows, "class_code int, feature string, n_rows bigint, share double, "
+                                                 "mean double, var_pop double")
 
 
 @dataclass

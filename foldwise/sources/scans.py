@@ -83,9 +83,12 @@ def write_validated(scans: DataFrame, folder: str) -> tuple[str, str]:
 def preview(scans: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` scans with the smallest scan_id (copies once), ordered by scan_id.
 
-    ``orderBy().limit()`` plans as a top-k: each task keeps its n smallest, so no full sort.
+    The ids are found first from the id column alone (a top-k over distinct ids, so only ids
+    are shuffled); the ``n`` chosen ids are broadcast to pick their rows.
     """
-    return scans.dropDuplicates(["scan_id"]).orderBy("scan_id").limit(n)
+    ids = scans.select("scan_id").distinct().orderBy("scan_id").limit(n)
+    picked = scans.join(F.broadcast(ids), "scan_id", "left_semi")
+    return picked.dropDuplicates(["scan_id"]).orderBy("scan_id").limit(n)
 
 
 def study_shape_frame(study: DataFrame, shape_cols=SHAPE_COLUMNS) -> DataFrame:
