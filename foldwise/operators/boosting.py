@@ -237,6 +237,7 @@ def boost(df: DataFrame, specs: Sequence[BoostSpec], n_classes: int, id_col: str
     wanted = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     if source.rdd.getNumPartitions() > wanted:
         source = source.coalesce(wanted)
+    single_partition = source.rdd.getNumPartitions() == 1
     state = source.mapInPandas(init, STATE_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     trees: list[list[list[Tree]]] = []
     losses: dict[int, list[float]] = {i: [] for i in range(n_models)}
@@ -264,8 +265,11 @@ def boost(df: DataFrame, specs: Sequence[BoostSpec], n_classes: int, id_col: str
             current = [[round_trees[m][c] for c in range(k)] for m in range(n_models)]
             arrays = [[round_trees[m][c].arrays(depth) for c in range(k)] for m in range(n_models)]
 
+            splitter = _Split(d, n_bins, [s.gamma for s in specs], dict(open_nodes))
+
             def hist(batches, current=current, arrays=arrays, level=level, level_specs=level_specs,
-                     want_loss=want_loss, rnd=rnd, open_nodes=dict(open_nodes)):
+                     want_loss=want_loss, rnd=rnd, open_nodes=dict(open_nodes),
+                     local_split=splitter if single_partition else None):
                 acc: dict[tuple, np.ndarray] = {}
                 for pdf in batches:
                     b, margin, fold, inner, y, ids = unpack(pdf)
@@ -313,12 +317,17 @@ def boost(df: DataFrame, specs: Sequence[BoostSpec], n_classes: int, id_col: str
                                         block[i] = per_node[opened.index(nd)]
                                 key = (m, c, blk // NODE_BLOCK)
                                 acc[key] = acc[key] + block.ravel() if key in acc else block.ravel()
-                if acc:
+                if acc and local_split is not None:
+                    # One partition holds every row: its partial sums are the totals.
+                    yield pd.concat([local_split.run(encode({k: v}, 3)) for k, v in acc.items()], ignore_index=True)
+                elif acc:
                     yield encode(acc, 3)
 
-            parts = state.mapInPandas(hist, "k0 int, k1 int, k2 int, payload binary")
-            decided = parts.groupBy("k0", "k1", "k2").applyInPandas(
-                _reducer(_Split(d, n_bins, [s.gamma for s in specs], dict(open_nodes))), _Split.SCHEMA).collect()
+            if single_partition:
+                decided = state.mapInPandas(hist, _Split.SCHEMA).collect()
+            else:
+                parts = state.mapInPandas(hist, "k0 int, k1 int, k2 int, payload binary")
+                decided = parts.groupBy("k0", "k1", "k2").applyInPandas(_reducer(splitter), _Split.SCHEMA).collect()
             if previous is not None:
                 previous.unpersist()
                 previous = None

@@ -26,7 +26,7 @@ def load_scans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_scans(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation verdict per scan; writes the study table and the quarantine as a side output."""
+    """Validation outcome per scan; writes the study table and the quarantine as a side output."""
     raw = scans(spark, folder)
     src.write_validated(raw, work_folder(spark, "validated-scans"))
     return src.validate_scans(raw)

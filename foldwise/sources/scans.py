@@ -57,7 +57,7 @@ def with_validation(scans: DataFrame, label_col: str = TARGET, shape_cols=SHAPE_
 
 
 def validate_scans(scans: DataFrame) -> DataFrame:
-    """The validation verdict per scan: scan_id, class_label, status, reason."""
+    """The validation outcome per scan: scan_id, class_label, status, reason."""
     return with_validation(scans).select("scan_id", "class_label", "status", "reason")
 
 

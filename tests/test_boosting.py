@@ -55,3 +55,16 @@ def test_heldout_probabilities_sum_to_one(spark):
     assert len(out) == len(y)
     assert all(abs(sum(r.probability) - 1) < 1e-9 for r in out)
     assert np.mean([r.predicted == r._y for r in out]) > 0.6
+
+
+def test_partitioned_and_single_task_paths_agree(spark, monkeypatch):
+    df, _, _ = _data(spark, n=240, seed=3)
+    spec = [gb.BoostSpec(0, 0, 0, 3, 0.3, 3)]
+    one = gb.boost(df.coalesce(1), spec, 3, fold_col=None)
+    monkeypatch.setattr(gb, "ROWS_PER_PARTITION", 60)
+    many = gb.boost(df.repartition(4), spec, 3, fold_col=None)
+    for r in range(3):
+        for c in range(3):
+            a, b = one.trees[r][0][c], many.trees[r][0][c]
+            assert a.feature == b.feature and a.threshold == b.threshold
+            assert all(abs(a.value[k] - b.value[k]) < 1e-9 for k in a.value)
