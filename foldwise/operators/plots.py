@@ -21,8 +21,7 @@ def histogram(df: DataFrame, value: str, label: str, bins: int = HISTOGRAM_BINS)
     width = (hi - lo) / bins if hi > lo else 1.0
     b = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
     counts = df.groupBy(label, b.alias("bin")).agg(F.count(F.lit(1)).alias("n_rows"))
-    grid = df.select(label).distinct().crossJoin(
-        df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
+    grid = df.select(label).distinct().select(label, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [label, "bin"], "left").select(
         F.col(label).alias("class_label"), "bin",
         (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_low"),

@@ -73,8 +73,8 @@ def _per_column(df: DataFrame, aggs: dict[str, list], names: list[str]) -> DataF
 def profile(df: DataFrame) -> DataFrame:
     """Per column: position, type, present count (not null, not NaN) and the table's row count."""
     fields = df.schema.fields
-    aggs = {f.name: [F.count_if(~_is_missing(f)).cast("long")] for f in fields}
-    counted = _per_column(df, aggs, ["present"]).crossJoin(df.agg(F.count(F.lit(1)).alias("row_count")))
+    aggs = {f.name: [F.count_if(~_is_missing(f)).cast("long"), F.count(F.lit(1)).cast("long")] for f in fields}
+    counted = _per_column(df, aggs, ["present", "row_count"])
     meta = df.sparkSession.createDataFrame(
         [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)],
         "column_name string, col_position int, data_type string",

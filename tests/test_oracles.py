@@ -7,9 +7,16 @@ import duckdb
 import pytest
 
 from foldwise.plans import oracle_sql as sql
-from foldwise.plans import result_jobs, scan_jobs
+from foldwise.plans import model_jobs, result_jobs, scan_jobs
 
 CASES = {
+    "load_scans": (scan_jobs.load_scans, sql.LOAD_SCANS_SQL),
+    "profile": (scan_jobs.profile, sql.PROFILE_SQL),
+    "null_report": (scan_jobs.null_report, sql.NULL_REPORT_SQL),
+    "stratified_folds": (model_jobs.stratified_folds, sql.STRATIFIED_FOLDS_SQL),
+    "fold_split": (model_jobs.fold_split, sql.FOLD_SPLIT_SQL),
+    "one_hot": (scan_jobs.one_hot, sql.ONE_HOT_SQL),
+    "decode_label": (result_jobs.decode_label, sql.DECODE_LABEL_SQL),
     "validate_scans": (scan_jobs.validate_scans, sql.VALIDATE_SCANS_SQL),
     "preview": (scan_jobs.preview, sql.PREVIEW_SQL),
     "column_moments": (scan_jobs.column_moments, sql.COLUMN_MOMENTS_SQL),
