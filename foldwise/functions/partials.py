@@ -46,6 +46,8 @@ def reduce_partials(df: DataFrame, partial_fn: Callable[[pd.DataFrame], dict[tup
     default reducer adds the arrays; another ``reducer`` may also post-process each key's total
     (for example choose a split) on the executors, returning ``reducer_schema`` rows.
     """
+    one_task = df.rdd.getNumPartitions() == 1
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[tuple, np.ndarray] = {}
         for pdf in batches:
@@ -54,10 +56,15 @@ def reduce_partials(df: DataFrame, partial_fn: Callable[[pd.DataFrame], dict[tup
                     acc[key] = acc[key] + arr
                 else:
                     acc[key] = np.array(arr, dtype=np.float64)
-        if acc:
+        if acc and one_task and reducer is not None:
+            # A single task sees every row, so its partial sums are the totals.
+            yield pd.concat([reducer(encode({k: v}, n_keys)) for k, v in acc.items()], ignore_index=True)
+        elif acc:
             yield encode(acc, n_keys)
 
     schema = partial_schema(n_keys)
+    if one_task:
+        return df.mapInPandas(run, reducer_schema if reducer is not None else schema).collect()
     parts = df.mapInPandas(run, schema)
     keys = [f"k{i}" for i in range(n_keys)]
     if reducer is None:

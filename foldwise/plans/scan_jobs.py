@@ -82,8 +82,11 @@ def impute_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_or_impute(spark: SparkSession, folder: str) -> DataFrame:
-    """Per shape column: null share, drop or impute, and the fill value."""
-    plan = cleaning.drop_or_impute_plan(shape_frame(spark, folder))
+    """Per shape column: null share, drop or impute, and the fill value; the study rows with the
+    decision applied are written as a side output."""
+    rows = shape_frame(spark, folder)
+    plan = cleaning.drop_or_impute_plan(rows)
+    cleaning.apply_drop_or_impute(rows, plan).write.mode("overwrite").parquet(work_folder(spark, "dropped-or-imputed"))
     return spark.createDataFrame(plan, "column_name string, null_share double, action string, fill_value double")
 
 
