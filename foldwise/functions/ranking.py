@@ -8,6 +8,7 @@ The result equals the window over the whole partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,15 @@ from pyspark.sql import functions as F
 from foldwise.functions.exprs import seeded_hash
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_digits(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex digits of the hash prefix so that a bucket holds about ``rows_per_bucket`` rows (3 to 6)."""
+    need = max(1.0, n_rows / rows_per_bucket)
+    return max(3, min(6, 3 + math.ceil(math.log(need, 16))))
+
+
 def seeded_rank(df: DataFrame, id_col: str, seed, partition_cols: Sequence[str] = (), rank_col: str = "rank",
                 hex_digits: int = 3) -> DataFrame:
     """Add ``rank_col``: 1-based rank within ``partition_cols`` ordered by (md5('seed:id'), id).

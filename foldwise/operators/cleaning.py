@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.quantiles import exact_quantiles, to_long
-from foldwise.functions.ranking import seeded_rank
+from foldwise.functions.ranking import bucket_digits, seeded_rank
 from foldwise.schema import SHAPE_COLUMNS
 
 # Columns blanked by inject_missing: two at 5% sharing seed 42, one at 35% with seed 1.
@@ -50,7 +50,7 @@ def inject_missing(df: DataFrame, spec=DEFAULT_INJECTION, id_col: str = "scan_id
         m = round(fraction * n)
         rank_col = f"_inj_{seed}"
         if rank_col not in out.columns:
-            out = seeded_rank(out, id_col, seed, rank_col=rank_col)
+            out = seeded_rank(out, id_col, seed, rank_col=rank_col, hex_digits=bucket_digits(n))
         chosen = F.col(rank_col) <= F.lit(m)
         out = out.select(
             *[F.when(chosen, F.lit(None).cast(out.schema[c].dataType)).otherwise(F.col(c)).alias(c)
