@@ -2,7 +2,7 @@
 
 Every metric starts from one ``groupBy(keys, actual, predicted).count()``: the confusion counts
 are tiny compared with the predictions, so everything after it is cheap. ROC curves and AUCs use
-bucketed running sums, so one class of one model never has to sit in a single task.
+running sums over geometric score buckets, so one class of one model never sits in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.exprs import safe_div
 from foldwise.functions.ranking import bucketed_row_number, bucketed_running_sum
 
-SCORE_BUCKETS = 4096
+LOG_STEPS = 256
 
 
 def confusion_counts(preds: DataFrame, keys: Sequence[str], actual: str = "actual",
@@ -99,8 +99,18 @@ def _score_groups(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Positive and negative counts per distinct score, with a descending-score bucket."""
     grouped = scores.groupBy(*keys, "score").agg(
         F.count_if("positive").cast("long").alias("pos"), F.count_if(~F.col("positive")).cast("long").alias("neg"))
-    clamped = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
-    return grouped.withColumn("_bd", F.lit(SCORE_BUCKETS) - F.floor(clamped * F.lit(SCORE_BUCKETS - 1)).cast("int"))
+    return grouped.withColumn("_bd", descending_bucket(F.col("score")))
+
+
+def descending_bucket(score: F.Column) -> F.Column:
+    """Bucket that sorts scores from high to low: geometric, 256 buckets per doubling.
+
+    After grouping, each row is a distinct score, so a bucket holds only the distinct scores
+    within a 0.3% relative range, wherever the scores crowd (near 0 or near 1).
+    """
+    pos = -F.floor(F.log2(score) * F.lit(LOG_STEPS))
+    neg = F.lit(2_000_000) + F.floor(F.log2(-score) * F.lit(LOG_STEPS))
+    return F.when(score > 0, pos).when(score == 0, F.lit(1_000_000)).otherwise(neg).cast("long")
 
 
 def auc_table(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
