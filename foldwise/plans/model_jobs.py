@@ -338,3 +338,34 @@ def fold_scoped_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     out = [(f, c, *[None if v is None else float(v) for v in vals]) for (f, c), vals in sorted(stats.items())]
     return spark.createDataFrame(out, "outer_fold int, column_name string, fill_value double, lower double, "
                                       "upper double, mean double, sd double")
+
+
+def fold_scoped_nb_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes on five stratified folds with the whole cleaning (fill, clip, scale, levels)
+    refitted on each fold's training rows, so no test row shapes its own features."""
+    from foldwise.operators.cleaning import fit_cleaning
+    from foldwise.operators.features import prepare_features as to_features
+
+    st = study(spark, folder)
+    labels = label_dictionary(st)
+    folds = deal_outer(st.select("scan_id", encode_expr("class_label", labels).alias("class_code")))
+    out = work_folder(spark, "fold-scoped-nb")
+    folds.select("scan_id", "fold").write.mode("overwrite").parquet(f"{out}/folds")
+    rows = st.join(spark.read.parquet(f"{out}/folds"), "scan_id").persist(StorageLevel.MEMORY_AND_DISK)
+    parts = []
+    for f in range(1, OUTER_FOLDS + 1):
+        model = fit_cleaning(rows.where(F.col("fold") != f))
+        model.labels = labels
+        model.id_cols = ["scan_id", "fold"]
+        feats = to_features(model.transform(rows), id_cols=("scan_id", "fold"), check=False)
+        nbm = nb.fit(feats.where(F.col("fold") != f))
+        parts.append(nb.score(feats.where(F.col("fold") == f), {0: nbm}, len(labels)).drop("jll"))
+    preds = parts[0]
+    for p in parts[1:]:
+        preds = preds.unionByName(p)
+    preds.select("scan_id", "fold", "class_code", "probability", "predicted").write.mode("overwrite") \
+        .parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    rows.unpersist()
+    return weighted_metrics(stored, ["fold"], actual="class_code", predicted="predicted").select(
+        "fold", "n_rows", "accuracy", "precision", "recall", "f1")
