@@ -308,15 +308,18 @@ def out_of_fold(rows: DataFrame, classifier: str, n_classes: int, params: dict |
 
 
 def grid_search(rows: DataFrame, classifier: str, n_classes: int, grid: dict | None = None,
-                k_inner: int = INNER_FOLDS, seed: int = SEED) -> tuple[list, dict]:
+                k_inner: int = INNER_FOLDS, seed: int = SEED, score_single: bool = True) -> tuple[list, dict]:
     """Mean inner-fold weighted F1 of every candidate on ``rows`` (scan_id, features, class_code).
 
-    Returns the table rows (candidate, params, mean_f1, chosen) and the chosen parameters.
+    Returns the table rows (candidate, params, mean_f1, chosen) and the chosen parameters. With
+    ``score_single`` off, a one-candidate grid is chosen without scoring it.
     """
     from foldwise.operators.folds import stratified_folds
 
     grid = GRIDS.get(classifier, {}) if grid is None else grid
     cands = candidates(grid)
+    if len(cands) == 1 and not score_single:
+        return [(1, as_text(cands[0]), float("nan"), True)], cands[0]
     dealt = stratified_folds(rows, k=k_inner, seed=seed, fold_col="fold")
     # One "outer" fold (1) with every row in training; ``inner`` holds the dealt search fold.
     staged = dealt.withColumn("inner", F.array(F.col("fold"))).withColumn("fold", F.lit(2))
@@ -378,7 +381,8 @@ def fit_with_fallback(train: DataFrame, classifier: str, n_classes: int, grid: d
         except Exception:  # the fold is dropped; the error is kept
             return FallbackFit(None, {"status": DEFAULT_FAILED}, DEFAULT_FAILED, traceback.format_exc(limit=3))
     try:
-        _, best = grid_search(train.select("scan_id", "features", "class_code"), classifier, n_classes, grid, k_inner)
+        _, best = grid_search(train.select("scan_id", "features", "class_code"), classifier, n_classes, grid, k_inner,
+                              score_single=False)
         return FallbackFit(fit_classifier(classifier, train, n_classes, d, best), as_text(best), "Tuned", None)
     except Exception:  # fall back to the default parameters
         search_error = traceback.format_exc(limit=3)
