@@ -110,6 +110,7 @@ def nested_cv(rows: DataFrame, data: str, classifier: str, n_classes: int, grid:
     defaults = DEFAULTS.get(classifier, {}) if defaults is None else defaults
     cands = candidates(grid)
     d = len(rows.select("features").first()["features"])
+    owned = not rows.is_cached
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if classifier == "Naive Bayes":
@@ -134,7 +135,8 @@ def nested_cv(rows: DataFrame, data: str, classifier: str, n_classes: int, grid:
         failures = [(o, s, e) for o, (s, e) in statuses.items() if e]
         return NestedResult(scores, out_preds, search, failures)
     finally:
-        rows.unpersist()
+        if owned:
+            rows.unpersist()
 
 
 def _nb_path(rows, n_classes, k_outer):
