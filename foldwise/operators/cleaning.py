@@ -367,20 +367,26 @@ def fit_cleaning(study: DataFrame, shape_columns: Sequence[str] = SHAPE_COLUMNS,
 
 
 def null_counts_by_step(study: DataFrame, model: CleaningModel) -> DataFrame:
-    """Null counts per column after each cleaning step, for the report run after each step."""
+    """Null counts per column after each cleaning step, for the report run after each step.
+
+    Every step's value is derived in one projection, so the report is a single aggregation.
+    """
     kept = model.kept
-    base = study.select(*model.id_cols, *model.shape_columns)
-    filled = base.select(*[F.coalesce(F.col(c).cast("double"), F.lit(model.fill.get(c)).cast("double")).alias(c)
-                           for c in kept])
-    clipped = filled.select(*[clip_expr(c, model.fence(c)) for c in kept])
-    scaled = clipped.select(*[scale_expr(c, *model.scale[c]) for c in kept])
-    steps = [("input", base, model.shape_columns), ("impute_or_drop", filled, kept), ("clip", clipped, kept),
-             ("standardize", scaled, kept)]
-    out = None
-    for step, frame, cols in steps:
-        row = frame.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        part = row.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                       F.col(c).cast("long").alias("missing")) for c in cols]))
-                          .alias("s")).select(F.lit(step).alias("step"), "s.*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    exprs, cells = [], []
+    for c in model.shape_columns:
+        raw = F.col(c).cast("double")
+        stages = [("input", raw)]
+        if c in kept:
+            filled = F.coalesce(raw, F.lit(model.fill.get(c)).cast("double"))
+            f = model.fence(c)
+            clipped = filled if f.lower is None else F.when(filled < F.lit(f.lower), F.lit(f.lower)).when(
+                filled > F.lit(f.upper), F.lit(f.upper)).otherwise(filled)
+            mean, sd = model.scale[c]
+            scaled = clipped if mean is None else (clipped - F.lit(mean)) / F.lit(1.0 if not sd else sd)
+            stages += [("impute_or_drop", filled), ("clip", clipped), ("standardize", scaled)]
+        for step, e in stages:
+            name = f"{step}\u0001{c}"
+            exprs.append(F.count_if(e.isNull()).cast("long").alias(name))
+            cells.append(F.struct(F.lit(step).alias("step"), F.lit(c).alias("column_name"),
+                                  F.col(f"`{name}`").alias("missing")))
+    return study.agg(*exprs).select(F.explode(F.array(*cells)).alias("s")).select("s.*")

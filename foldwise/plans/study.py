@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.operators.cleaning import CleaningModel, fit_cleaning
 from foldwise.operators.features import prepare_features
 from foldwise.plans.scan_jobs import study
+from foldwise.session import work_folder
 
 
 @dataclass
@@ -28,8 +29,15 @@ class PreparedStudy:
 
 
 def prepare(spark: SparkSession, folder: str, check: bool = False) -> PreparedStudy:
-    """Fit the cleaning on the study rows of ``folder`` and derive the feature rows."""
+    """Fit the cleaning on the study rows of ``folder`` and derive the feature rows.
+
+    The cleaned table is written once and read back, so the later passes of a job (moments,
+    projections, fits) scan a compact table instead of repeating the de-duplication and the
+    cleaning, and a lost executor recomputes from that table.
+    """
     st = study(spark, folder)
     model = fit_cleaning(st)
-    cleaned = model.transform(st)
+    out = work_folder(spark, "cleaned-study")
+    model.transform(st).write.mode("overwrite").parquet(out)
+    cleaned = spark.read.parquet(out)
     return PreparedStudy(model, st, cleaned, prepare_features(cleaned, check=check))
