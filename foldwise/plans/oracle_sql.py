@@ -347,3 +347,18 @@ preds AS (SELECT DISTINCT ON (run_id, data, classifier, row_id) * FROM heldout_p
 SELECT p.run_id, p.data, p.classifier, p.row_id, coalesce(a.class_label, CAST(p.actual AS VARCHAR)) AS actual_label,
   coalesce(b.class_label, CAST(p.predicted AS VARCHAR)) AS predicted_label
 FROM preds p LEFT JOIN dict a ON a.class_code = p.actual LEFT JOIN dict b ON b.class_code = p.predicted"""
+
+# Injected nulls: rank study rows by md5('seed:scan_id'), blank the first round-half-even(fraction * n).
+_INJECTED = {"MajorAxisLength": ("r42", "m5"), "EquivDiameter": ("r42", "m5"), "Solidity": ("r1", "m35")}
+
+INJECT_MISSING_SQL = f"""
+WITH {STUDY_ROWS_CTE},
+n AS (SELECT CAST(round_even(0.05 * count(*), 0) AS BIGINT) AS m5,
+             CAST(round_even(0.35 * count(*), 0) AS BIGINT) AS m35 FROM shapes),
+r42 AS (SELECT scan_id, row_number() OVER (ORDER BY md5('42:' || CAST(scan_id AS VARCHAR)), scan_id) AS rk FROM shapes),
+r1 AS (SELECT scan_id, row_number() OVER (ORDER BY md5('1:' || CAST(scan_id AS VARCHAR)), scan_id) AS rk FROM shapes)
+SELECT s.scan_id, {", ".join(
+    f"CASE WHEN {_INJECTED[c][0]}.rk <= n.{_INJECTED[c][1]} THEN NULL ELSE s.{c} END AS {c}" if c in _INJECTED
+    else f"s.{c}" for c in SHAPE_COLUMNS)}, s.class_label
+FROM shapes s JOIN r42 USING (scan_id) JOIN r1 USING (scan_id), n
+"""

@@ -11,6 +11,7 @@ from foldwise.plans import model_jobs, result_jobs, scan_jobs
 
 CASES = {
     "load_scans": (scan_jobs.load_scans, sql.LOAD_SCANS_SQL),
+    "inject_missing": (scan_jobs.inject_missing, sql.INJECT_MISSING_SQL),
     "profile": (scan_jobs.profile, sql.PROFILE_SQL),
     "null_report": (scan_jobs.null_report, sql.NULL_REPORT_SQL),
     "stratified_folds": (model_jobs.stratified_folds, sql.STRATIFIED_FOLDS_SQL),
