@@ -83,3 +83,82 @@ def test_round_trip(spark):
     assert got[(10, 2)].Class == " okari"
     assert got[(10, 3)].Class is None
     assert [r.upload_id for r in quarantine.collect()] == [13]
+
+
+def _parse_first_sheet(content):
+    """Independent reading of a workbook's first sheet with the standard library."""
+    import re as _re
+    import xml.etree.ElementTree as ET
+
+    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        root = ET.fromstring(z.read("xl/worksheets/sheet1.xml"))
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = ["".join(t.text or "" for t in si.iter("{%s}t" % ns["m"])) for si in sst]
+    rows = {}
+    for row in root.iter("{%s}row" % ns["m"]):
+        cells = {}
+        for c in row:
+            ref = c.get("r")
+            col = 0
+            for ch in _re.match(r"[A-Z]+", ref).group(0):
+                col = col * 26 + ord(ch) - 64
+            t = c.get("t")
+            if t == "inlineStr":
+                text = "".join(x.text or "" for x in c.iter("{%s}t" % ns["m"]))
+            else:
+                v = c.find("m:v", ns)
+                text = None if v is None else v.text
+                if t == "s" and text is not None:
+                    text = shared[int(text)]
+            cells[col] = text
+        rows[int(row.get("r"))] = cells
+    header = {col: (name or "").strip() for col, name in rows.get(1, {}).items()}
+    out = {}
+    for r, cells in rows.items():
+        if r == 1:
+            continue
+        rec = {}
+        for col, name in header.items():
+            if name in HEADER:
+                rec[name] = cells.get(col)
+        out[r - 1] = rec
+    return out
+
+
+def test_matches_independent_reading(spark, data_root):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from foldwise.sources.workbooks import load_uploads
+
+    path = os.path.join(data_root, "sf0.01", "sheet_uploads.parquet")
+    rows, quarantine = read_workbooks(load_uploads(spark, path))
+    got = {(r.upload_id, r.row_number): r for r in rows.collect()}
+    table = pq.read_table(path).to_pandas().sort_values("upload_id")
+    seen, expected = set(), {}
+    for uid, content in zip(table.upload_id, table.content):
+        if content in seen:
+            continue
+        seen.add(content)
+        try:
+            parsed = _parse_first_sheet(content)
+        except Exception:  # not a workbook: must be quarantined
+            assert int(uid) in {r.upload_id for r in quarantine.collect()}
+            continue
+        for rn, rec in parsed.items():
+            expected[(int(uid), rn)] = rec
+    assert set(got) == set(expected)
+    for key, rec in expected.items():
+        row = got[key]
+        for c in SHAPE_COLUMNS:
+            text = rec.get(c)
+            try:
+                want = float(text) if text is not None and text.strip() != "" else None
+            except ValueError:
+                want = None
+            assert getattr(row, c) == want
+        assert row.Class == (rec.get("Class") or None)
