@@ -10,6 +10,7 @@ from foldwise.llm.mixing import mix_sources
 from foldwise.llm.quality_rules import quality_rules
 from foldwise.llm.secrets import joined, scan_secrets
 from foldwise.llm.tokens import count_tokens
+from foldwise.session import work_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,7 +29,7 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition and vocabulary-fit figures of every document, and whether it is kept."""
     docs = table(spark, folder, "documents")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.select("doc_id", quality_rules(docs, path).alias("rules")).select("doc_id", "rules.*")
+    return quality_rules(docs, path, work_folder(spark, "quality-rules"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

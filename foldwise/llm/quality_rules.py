@@ -11,17 +11,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from foldwise.llm.text import byte_words
 
-#: Per script of most letters: least and most characters per token, most byte-fallback tokens (share), and
-#: least token entropy as a share of the most that the text's length allows.
-BANDS = {
-    "latin": (1.55, 6.0, 0.05, 0.55),
-    "other": (0.30, 6.0, 0.60, 0.40),
-}
-#: Code points below this are Latin letters, digits and Western signs.
-LATIN_END = "ɐ"
+#: How far below the median of its language and length a text's token entropy may lie, in nats; how far
+#: characters per token may lie below its language's median, in median-sized errors of the text's length;
+#: and how far the share of byte-fallback tokens may lie above its language's median.
+ENTROPY_BAND, CHARS_BAND, BYTES_BAND = 0.3, 5.0, 0.2
 
 RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "base_failed boolean, kept boolean, chars_per_token double, byte_share double, entropy double")
+          "base_failed boolean, n_tokens long, chars_per_token double, byte_share double, entropy double")
 
 
 def repeated_words(words: list[bytes], n: int = 5) -> int:
@@ -49,8 +45,8 @@ class Fertility:
         self.known: dict[bytes, bytes] = {}
         self.cache_size = cache_size
 
-    def measure(self, words: list[bytes], chars: int) -> tuple[float, float, float]:
-        """Characters per token, share of byte-fallback tokens, token entropy over its maximum."""
+    def measure(self, words: list[bytes], chars: int) -> tuple[int, float, float, float]:
+        """Tokens, characters per token, share of byte-fallback tokens, token entropy in nats."""
         missing = list(set(words).difference(self.known))
         if len(self.known) + len(missing) > self.cache_size:
             self.known = {}
@@ -59,12 +55,12 @@ class Fertility:
             encoded = self.pieces.encode([w.decode("utf-8", "replace") for w in missing], num_threads=1)
             self.known.update(zip(missing, (np.array(ids, np.uint16).tobytes() for ids in encoded)))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint16)
-        if len(ids) < 2:
-            return float(chars), 0.0, 1.0
+        if not len(ids):
+            return 0, 0.0, 0.0, 0.0
         counts = np.bincount(ids)
         shares = counts[counts > 0] / len(ids)
-        most = np.log(min(len(ids), len(self.is_byte)))
-        return chars / len(ids), float(self.is_byte[ids].mean()), float(-(shares * np.log(shares)).sum() / most)
+        return (len(ids), chars / len(ids), float(self.is_byte[ids].mean()),
+                float(-(shares * np.log(shares)).sum()))
 
 
 _fertilities: dict = {}
@@ -76,30 +72,43 @@ def measure_text(text: str | None, fertility: Fertility) -> tuple:
     chars = sum(map(len, text.split(" "))) - sum(map(text.count, "\t\n\v\f\r"))
     repeats = repeated_words(words)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    per_token, byte_share, entropy = fertility.measure(words, chars)
-    letters = text[::max(1, len(text) // 1000)]
-    latin = 2 * sum(c < LATIN_END for c in letters) >= len(letters)
-    least, most, bytes_most, entropy_least = BANDS["latin" if latin else "other"]
-    fits = least <= per_token <= most and byte_share <= bytes_most and entropy >= entropy_least
-    return (len(words), chars, sum(map(text.count, "#*$%&|<>")), duplicate_lines(text), repeats,
-            failed, fits and not failed, per_token, byte_share, entropy)
+    return (len(words), chars, sum(map(text.count, "#*$%&|<>")), duplicate_lines(text), repeats, failed,
+            *fertility.measure(words, chars))
 
 
-def quality_rules(docs: DataFrame, model_path: str, text: str = "text", cache_size: int = 200_000) -> Column:
-    """A struct column (RESULT) with the counts and the verdict for each whole text.
+def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_id", text: str = "text",
+                  lang: str = "lang", cache_size: int = 200_000) -> DataFrame:
+    """Count repetition in every whole text and hold its vocabulary fit against its language's.
 
-    model_path names a sentencepiece vocabulary with byte fallback, read once on the driver. A text fails
-    the base rules with fewer than 10 words or over 20% of its words in repeated five-word runs. Otherwise
-    it is kept if its tokens lie inside the BANDS of its script. Null and empty texts fail.
+    model_path names a sentencepiece vocabulary with byte fallback, read once on the driver; folder is a new
+    shared folder for the measured rows, which are read twice. Returns one row per input row: id, the columns
+    of RESULT, and kept. A text fails the base rules with fewer than 10 words or over 20% of its words in
+    repeated five-word runs. Otherwise it is kept unless its figures leave the bands around the medians of
+    its language (null is a language), which come from all texts that pass the base rules. Null and empty
+    texts fail. Rows with equal ids are judged one by one.
     """
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     columns = [c.split()[0] for c in RESULT.split(", ")]
 
     @F.pandas_udf(RESULT)
-    def rules(texts: pd.Series) -> pd.DataFrame:
+    def measured(texts: pd.Series) -> pd.DataFrame:
         if cache_size not in _fertilities:
             _fertilities[cache_size] = Fertility(model.value, cache_size)
         return pd.DataFrame([measure_text(t, _fertilities[cache_size]) for t in texts], columns=columns)
 
-    return rules(F.col(text))
+    docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), measured(text).alias("m")).select(
+        "id", "lang", "m.*", F.floor(F.log2(F.greatest("m.n_tokens", F.lit(1)))).alias("length")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    sound = rows.where("not base_failed")
+    middle = lambda c: F.percentile_approx(c, 0.5, 1000)
+    by_lang = sound.groupBy(F.col("lang").alias("a_lang")).agg(
+        middle("chars_per_token").alias("usual_chars"), middle("byte_share").alias("usual_bytes"))
+    by_length = sound.groupBy(F.col("lang").alias("b_lang"), F.col("length").alias("b_length")).agg(
+        middle("entropy").alias("usual_entropy"))
+    fits = ((F.col("entropy") >= F.col("usual_entropy") - ENTROPY_BAND)
+            & (F.col("chars_per_token") >= F.col("usual_chars") - CHARS_BAND / F.sqrt("n_tokens"))
+            & (F.col("byte_share") <= F.col("usual_bytes") + BYTES_BAND))
+    return (rows.join(by_lang, F.col("lang").eqNullSafe(F.col("a_lang")), "left")
+            .join(by_length, F.col("lang").eqNullSafe(F.col("b_lang")) & (F.col("length") == F.col("b_length")), "left")
+            .select(F.col("id").alias(id), *columns, (~F.col("base_failed") & fits).alias("kept")))
