@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from foldwise.llm.decontamination import find_leaks
+from foldwise.llm.html_text import extract_main_text
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.quality_rules import quality_rules
-from foldwise.llm.secrets import joined, scan_secrets
+from foldwise.llm.secret_scan import joined, scan_secrets
 from foldwise.llm.tokens import count_tokens
+from foldwise.llm.warc import read_archives, write_archives
 from foldwise.session import work_folder
 
 
@@ -45,3 +48,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"), "n_copied")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, with up to 5% of an item edited."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return table(spark, folder, "pages").select("page_id", "url", extract_main_text("html").alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a record of a web archive, read back from the archives."""
+    archives = write_archives(table(spark, folder, "pages"), work_folder(spark, "archives"))
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    return read_archives(spark, archives).select(
+        number("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
