@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from foldwise.llm.decontamination import find_leaks
 from foldwise.llm.html_text import extract_main_text
 from foldwise.llm.mixing import mix_sources
+from foldwise.llm.ngram_join import join_ngrams
 from foldwise.llm.quality_rules import quality_rules
 from foldwise.llm.secret_scan import joined, scan_secrets
 from foldwise.llm.tokens import count_tokens
@@ -68,3 +69,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, archives).select(
         number("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word runs."""
+    return join_ngrams(table(spark, folder, "documents"), work_folder(spark, "ngram-join"))
