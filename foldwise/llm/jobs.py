@@ -10,6 +10,7 @@ from foldwise.llm.decontamination import find_leaks
 from foldwise.llm.html_text import extract_main_text
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.ngram_join import join_ngrams
+from foldwise.llm.phrase_dedup import remove_repeats
 from foldwise.llm.quality_rules import quality_rules
 from foldwise.llm.secret_scan import joined, scan_secrets
 from foldwise.llm.tokens import count_tokens
@@ -74,3 +75,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word runs."""
     return join_ngrams(table(spark, folder, "documents"), work_folder(spark, "ngram-join"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 20 words or more from earlier ones, and a digest of the rest."""
+    cleaned = remove_repeats(table(spark, folder, "documents"), work_folder(spark, "phrase-dedup"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
