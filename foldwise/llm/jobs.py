@@ -11,6 +11,7 @@ from foldwise.llm.html_text import extract_main_text
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.ngram_join import join_ngrams
 from foldwise.llm.phrase_dedup import remove_repeats
+from foldwise.llm.quality_model import fit_quality, score_quality
 from foldwise.llm.quality_rules import quality_rules
 from foldwise.llm.secret_scan import joined, scan_secrets
 from foldwise.llm.tokens import count_tokens
@@ -81,3 +82,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 20 words or more from earlier ones, and a digest of the rest."""
     cleaned = remove_repeats(table(spark, folder, "documents"), work_folder(spark, "phrase-dedup"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a byte-level network; a third of the labels is held out of training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = fit_quality(docs, labels.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), score_quality(docs, network).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
