@@ -54,11 +54,12 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def linked_rows(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def linked_rows(sets: list[np.ndarray], side: np.ndarray, lower: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each row of the product of document by n-gram incidence with its transpose, cut to linked documents.
 
     side tells the two blocks of a cell apart: rows of block 0 meet those of block 1; in a cell of one block
-    (all 0) each row meets the rows before it.
+    (all 0) each row meets the rows before it. At least one of a pair is of the lower size class: two of the
+    upper class meet in that class's own cells.
     """
     sizes = np.array([len(s) for s in sets])
     columns = np.concatenate(sets)
@@ -72,6 +73,7 @@ def linked_rows(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Itera
         overlap = np.bincount(owners[entries], minlength=len(sets))
         partners = np.flatnonzero(overlap * 100 >= percent * np.maximum(sizes, sizes[i]))
         partners = partners[side[partners] == 1] if two else partners[partners < i]
+        partners = partners if lower[i] else partners[lower[partners]]
         shared = overlap[partners]
         yield i, partners[100 * shared >= percent * (sizes[partners] + sizes[i] - shared)]
 
@@ -83,7 +85,7 @@ def join_cell(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
     nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
     side = (cell["block"] != cell["row"]).to_numpy().astype(np.int8)
     label, links = np.arange(len(cell)), np.zeros(len(cell), np.int64)
-    for i, partners in linked_rows(sets, side, percent):
+    for i, partners in linked_rows(sets, side, cell["lower"].to_numpy(), percent):
         if len(partners):
             links[i] += copies[partners].sum()
             links[partners] += copies[i]
@@ -107,10 +109,11 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     spark = docs.sparkSession
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("n long, digest binary, signatures array<long>")
+    @F.pandas_udf("n long, size_class int, digest binary, signatures array<long>")
     def described(texts: pd.Series) -> pd.DataFrame:
         sets = [gram_set(t, n) for t in texts]
         return pd.DataFrame({"n": [len(s) for s in sets],
+                             "size_class": [size_classes(len(s), percent)[0] for s in sets],
                              "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                              "signatures": [signatures(s, percent).view(np.int64) if len(s) else None for s in sets]})
 
@@ -121,28 +124,37 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     rows.select("id", described("text").alias("d")).select("id", "d.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     distinct = sets.where("digest is not null and id is not null").groupBy("digest").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"),
+        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("size_class").alias("size_class"),
         F.first("signatures").alias("signatures"))
     distinct.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     same = Window.partitionBy("signature").orderBy("node")
-    candidates = (distinct.select("node", F.explode("signatures").alias("signature"))
-                  .select(F.col("node").alias("a"), F.lag("node").over(same).alias("b"))
-                  .where("b is not null").distinct())
-    groups = components(candidates, f"{folder}/candidates")
-    members = groups.join(distinct.select("node", "copies", "n"), "node")
-    blocks = members.groupBy(F.col("component").alias("of")).agg(F.ceil(F.greatest(
-        F.sum("n") / BLOCK_GRAMS, F.count("*") / BLOCK_DOCS)).alias("blocks"))
-    members = members.join(blocks, F.col("component") == F.col("of")).withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks"))
+    (distinct.select("node", F.explode("signatures").alias("signature"))
+     .select(F.col("node").alias("a"), F.lag("node").over(same).alias("b"))
+     .where("b is not null").distinct().write.parquet(f"{folder}/candidates"))
+    groups = components(spark.read.parquet(f"{folder}/candidates"), f"{folder}/groups")
+    # Sets can only be alike within their size class or the next one, so each class of a group meets itself and
+    # the next class, in as many blocks as the two need.
+    members = groups.join(distinct.select("node", "copies", "n", "size_class"), "node").select(
+        "*", F.explode(F.array("size_class", F.col("size_class") - 1)).alias("class")).withColumn(
+        "lower", F.col("class") == F.col("size_class"))
+    blocks = members.groupBy(F.col("component").alias("of"), F.col("class").alias("in_class")).agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_GRAMS, F.count("*") / BLOCK_DOCS)).alias("blocks"),
+        F.count("*").alias("size"), F.max("lower").alias("any_lower")).where("size > 1 and any_lower")
+    members = members.join(blocks, (F.col("component") == F.col("of")) & (F.col("class") == F.col("in_class")))
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     sides = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(
         F.least("block", k).alias("row"), F.greatest("block", k).alias("column")))
-    cells = (rows.join(members, F.col("id") == F.col("node"))
-             .select("node", "copies", "component", "block", "blocks", grams("text").alias("grams"))
-             .select("node", "copies", "component", "block", "grams", F.explode(sides).alias("cell"))
-             .select("node", "copies", "component", "block", "grams", "cell.*"))
+    places = members.groupBy("node", "copies", "component").agg(F.collect_list(F.struct(
+        "class", "lower", "block", sides.alias("sides"))).alias("places"))
+    cells = (rows.join(places, F.col("id") == F.col("node"))
+             .select("node", "copies", "component", "places", grams("text").alias("grams"))
+             .select("node", "copies", "component", "grams", F.explode("places").alias("p"))
+             .select("node", "copies", "component", "grams", "p.*")
+             .select("node", "copies", "component", "grams", "class", "lower", "block", F.explode("sides").alias("cell"))
+             .select("node", "copies", "component", "grams", "class", "lower", "block", "cell.*"))
     key = rows.schema["id"].dataType.simpleString()
-    cells.groupBy("component", "row", "column").applyInPandas(
+    cells.groupBy("component", "class", "row", "column").applyInPandas(
         lambda cell: join_cell(cell, percent), f"a {key}, b {key}, links long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     found = components(links.select("a", "b"), f"{folder}/components")
