@@ -123,13 +123,12 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
 
     rows.select("id", described("text").alias("d")).select("id", "d.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    distinct = sets.where("digest is not null and id is not null").groupBy("digest").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("size_class").alias("size_class"),
-        F.first("signatures").alias("signatures"))
-    distinct.write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
+    alike = sets.where("digest is not null and id is not null").groupBy("digest")
+    distinct = alike.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"),
+                         F.first("size_class").alias("size_class"))
     same = Window.partitionBy("signature").orderBy("node")
-    (distinct.select("node", F.explode("signatures").alias("signature"))
+    (alike.agg(F.min("id").alias("node"), F.first("signatures").alias("signatures"))
+     .select("node", F.explode("signatures").alias("signature"))
      .select(F.col("node").alias("a"), F.lag("node").over(same).alias("b"))
      .where("b is not null").distinct().write.parquet(f"{folder}/candidates"))
     groups = components(spark.read.parquet(f"{folder}/candidates"), f"{folder}/groups")
