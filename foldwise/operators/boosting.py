@@ -523,9 +523,6 @@ def fit_boosting(train: DataFrame, n_classes: int, n_estimators: int = 100, lear
     return BoostingModel(res.edges, [r[0] for r in res.trees], res.depth, n_classes)
 
 
-def loss_curve(result: BoostResult, n_classes: int, model: int = 0) -> list[tuple[int, float]]:
-    """(round, training log loss) from round 0, where equal margins give exactly ln K."""
-    values = list(result.losses[model])
-    if values:
-        values[0] = math.log(n_classes)
-    return list(enumerate(values))
+def loss_curve(result: BoostResult, model: int = 0) -> list[tuple[int, float]]:
+    """(round, training log loss) from round 0, before the first tree."""
+    return list(enumerate(result.losses[model]))

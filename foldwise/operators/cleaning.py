@@ -137,7 +137,8 @@ def iqr_fences(df: DataFrame, columns: Sequence[str] = SHAPE_COLUMNS, keys: Sequ
     """Exact linearly interpolated quartiles and fences per column (and key group)."""
     columns = _present(df, columns)
     q = exact_quantiles(to_long(df, columns, keys), list(keys) + ["column_name"], [0.25, 0.75])
-    out = {}
+    # A column without any value has no quartiles, but still its entry.
+    out = {} if keys else {c: Fence(None, None, None, None) for c in columns}
     for k, v in q.items():
         name = k if keys else k[0]
         out[name] = fences_from_quartiles(v[0.25], v[0.75], factor)

@@ -33,8 +33,8 @@ def validate_scans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Study role of every scan column, from the schema only."""
-    return profiling.select_by_type(scans(spark, folder))
+    """Study role of every column that the stored scan table has, from its schema only."""
+    return profiling.select_by_type(spark.read.parquet(table_path(folder, "grain_scans")))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:

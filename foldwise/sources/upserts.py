@@ -22,7 +22,7 @@ def upsert_scans(batch: DataFrame, root: str) -> int:
     """Merge one arriving batch of raw scans into the study table at ``root`` by scan_id.
 
     Valid rows replace a known scan_id or are inserted; rows failing validation go to the
-    quarantine table. Replaying a batch writes an equal table.
+    quarantine table. An arriving scan leaves the table that it no longer belongs to. Replaying a batch writes an equal table.
     """
     spark = batch.sparkSession
     checked = with_validation(nan_as_null(batch))
@@ -30,10 +30,10 @@ def upsert_scans(batch: DataFrame, root: str) -> int:
         "scan_id", "class_label", "station", "captured_at", *[F.col(c).cast("double").alias(c) for c in SHAPE_COLUMNS])
     version, _ = tables.current_version(spark, f"{root}/study")
     old = tables.read_current(spark, f"{root}/study", STUDY_SCHEMA)
-    merged = old.join(arriving.select("scan_id"), "scan_id", "left_anti").unionByName(arriving)
+    merged = old.join(checked.select("scan_id"), "scan_id", "left_anti").unionByName(arriving)
     quarantined = checked.where(F.col("status") == "quarantined").select("scan_id", "reason")
     q_old = tables.read_current(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    tables.commit(q_old.join(quarantined.select("scan_id"), "scan_id", "left_anti").unionByName(quarantined),
+    tables.commit(q_old.join(checked.select("scan_id"), "scan_id", "left_anti").unionByName(quarantined),
                   f"{root}/quarantine")
     return tables.commit(merged, f"{root}/study", expected=version)
 

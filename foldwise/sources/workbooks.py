@@ -34,6 +34,9 @@ _SHEET = re.compile(rb"<sheet\b[^>]*?\br:id=\"([^\"]+)\"")
 _REL = re.compile(rb"<Relationship\b[^>]*?\bId=\"([^\"]+)\"[^>]*?\bTarget=\"([^\"]+)\"|"
                   rb"<Relationship\b[^>]*?\bTarget=\"([^\"]+)\"[^>]*?\bId=\"([^\"]+)\"")
 
+#: Text of a number as a sheet stores it. Casts would also take words such as NaN and suffixes such as 1d.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def load_uploads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(UPLOAD_SCHEMA).parquet(path)
@@ -132,7 +135,7 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("name") == c, F.col("text"))).alias(c) for c in EXPECTED])
     typed = present.join(values, ["upload_id", "sheet_row"], "left").select(
         "upload_id", (F.col("sheet_row") - 1).cast("int").alias("row_number"),
-        *[F.expr(f"try_cast(trim({c}) AS DOUBLE)").alias(c) for c in SHAPE_COLUMNS],
+        *[F.when(F.trim(c).rlike(NUMBER), F.trim(c).try_cast("double")).alias(c) for c in SHAPE_COLUMNS],
         F.when(F.col(TARGET) == "", F.lit(None)).otherwise(F.col(TARGET)).alias(TARGET))
     return typed.select(*OUTPUT_COLUMNS)
 

@@ -16,7 +16,7 @@ def _data(spark, n=200, seed=0):
 def test_loss_starts_at_ln_k_and_never_rises(spark):
     df, _, _ = _data(spark)
     res = gb.boost(df, [gb.BoostSpec(0, 0, 0, 6, 0.3, 3)], 3, fold_col=None, track_loss=True)
-    curve = [v for _, v in gb.loss_curve(res, 3)]
+    curve = [v for _, v in gb.loss_curve(res)]
     assert len(curve) == 7
     assert math.isclose(curve[0], math.log(3))
     assert all(b <= a + 1e-12 for a, b in zip(curve, curve[1:]))
