@@ -23,34 +23,36 @@ def gram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(gram_hashes(hashes, min(n, len(hashes)))) if len(hashes) else np.zeros(0, np.uint64)
 
 
-def size_classes(size: int, percent: int) -> tuple[int, list[tuple[int, int]]]:
-    """The class of a set's size, and the classes (number, largest size) in which it can meet its partners."""
-    number, low, largest = 0, 1, []
-    while True:
-        following = low * 100 // percent + 1
-        largest.append((number, following - 1))
-        if size < following:
-            return number, largest[-2:]
-        number, low = number + 1, following
+def size_class(size: int, percent: int) -> int:
+    """The class of a set's size; similar sets are of the same class or of neighbouring ones."""
+    number, following = 0, 100 // percent + 1
+    while size >= following:
+        number, following = number + 1, following * 100 // percent + 1
+    return number
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets share at least one if their Jaccard similarity reaches percent.
 
     Similar sets differ in few n-grams, by a bound that follows from their sizes. The range of n-gram hashes is
-    cut into more parts than that, so that some part is the same in both. Sets so small for their parts that
-    only empty ones might agree also give their smallest n-grams, of which similar sets share one.
+    cut into more parts than that, their number a power of two set by the larger set. No more parts than the bound
+    differ, so of each set's parts, in any order common to all, one more than the bound will do. The
+    fullest parts come first: a passage that many documents share seldom fills one alone. Sets with too few parts
+    that aren't empty also give their smallest n-grams, of which similar sets share one.
     """
-    found = []
-    for number, largest in size_classes(len(grams), percent)[1]:
-        bound = (100 - percent) * (largest + largest * 100 // percent) // (100 + percent)
-        parts = bound + 3 + bound // 10
-        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        tag = part[starts] * np.uint64(2) + np.uint64(2 * number * 1_000_003)
-        found.append((np.add.reduceat(grams, starts) ^ (tag * _MIX)) * _MIX)
-        if parts - len(starts) >= parts - bound:
-            found.append(grams[:len(grams) - -(-percent * len(grams) // 100) + 1] * _MIX + np.uint64(1))
+    size, found = len(grams), []
+    differing = lambda a, b: (100 - percent) * (a + b) // (100 + percent)
+    level = lambda larger: (differing(larger, larger) * 5 // 4 + 3).bit_length()
+    bound = differing(size, size * 100 // percent)
+    for bits in range(level(size), level(size * 100 // percent) + 1):
+        part = grams >> np.uint64(64 - bits)
+        starts = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+        tag = (part[starts] | np.uint64(1 << bits)) * _MIX
+        hashes = (np.add.reduceat(grams, starts) ^ tag) * _MIX
+        fullest = np.lexsort((hashes, -np.diff(starts, append=size)))
+        found.append(hashes[fullest[:bound + 1]])
+        if len(starts) <= bound:
+            found.append(grams[:size - -(-percent * size // 100) + 1] * _MIX + np.uint64(1))
     return np.unique(np.concatenate(found))
 
 
@@ -113,7 +115,7 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     def described(texts: pd.Series) -> pd.DataFrame:
         sets = [gram_set(t, n) for t in texts]
         return pd.DataFrame({"n": [len(s) for s in sets],
-                             "size_class": [size_classes(len(s), percent)[0] for s in sets],
+                             "size_class": [size_class(len(s), percent) for s in sets],
                              "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                              "signatures": [signatures(s, percent).view(np.int64) if len(s) else None for s in sets]})
 
@@ -123,14 +125,16 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
 
     rows.select("id", described("text").alias("d")).select("id", "d.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    alike = sets.where("digest is not null and id is not null").groupBy("digest")
-    distinct = alike.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"),
-                         F.first("size_class").alias("size_class"))
+    # Small tables are written before a join, so that Spark knows their size and can spare the large side a shuffle.
+    (sets.where("digest is not null and id is not null").groupBy("digest")
+     .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"),
+          F.first("size_class").alias("size_class")).write.parquet(f"{folder}/distinct"))
+    distinct = spark.read.parquet(f"{folder}/distinct")
     same = Window.partitionBy("signature").orderBy("node")
-    (alike.agg(F.min("id").alias("node"), F.first("signatures").alias("signatures"))
-     .select("node", F.explode("signatures").alias("signature"))
+    (sets.join(distinct.select("node"), F.col("id") == F.col("node"), "left_semi")
+     .select(F.col("id").alias("node"), F.explode("signatures").alias("signature"))
      .select(F.col("node").alias("a"), F.lag("node").over(same).alias("b"))
-     .where("b is not null").distinct().write.parquet(f"{folder}/candidates"))
+     .where("a != b").distinct().write.parquet(f"{folder}/candidates"))
     groups = components(spark.read.parquet(f"{folder}/candidates"), f"{folder}/groups")
     # Sets can only be alike within their size class or the next one, so each class of a group meets itself and
     # the next class, in as many blocks as the two need.
@@ -144,8 +148,9 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     sides = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(
         F.least("block", k).alias("row"), F.greatest("block", k).alias("column")))
-    places = members.groupBy("node", "copies", "component").agg(F.collect_list(F.struct(
-        "class", "lower", "block", sides.alias("sides"))).alias("places"))
+    members.groupBy("node", "copies", "component").agg(F.collect_list(F.struct(
+        "class", "lower", "block", sides.alias("sides"))).alias("places")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
     cells = (rows.join(places, F.col("id") == F.col("node"))
              .select("node", "copies", "component", "places", grams("text").alias("grams"))
              .select("node", "copies", "component", "grams", F.explode("places").alias("p"))
