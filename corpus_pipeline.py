@@ -19,31 +19,39 @@ from foldwise.llm.secret_scan import redact, scan_secrets
 from foldwise.session import work_folder
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows read back from a new shared folder: Spark then knows their size and shuffles the documents only if it must."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     kept = quality_rules(docs, model, work_folder(spark, "quality-rules")).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    return docs.join(written(kept.distinct(), "sound"), "doc_id", "left_semi")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80% of its five-word runs."""
     groups = join_ngrams(docs, work_folder(spark, "ngram-join"), n=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = written(groups.where("doc_id = component_id").groupBy("doc_id").count(), "first-of-group")
+    once, repeated = (docs.join(kept.where(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1"))
+    return once.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, lightly edited or not."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(written(leaks.select("doc_id").distinct(), "leaked"), "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark and keep the documents; n_chars follows the text."""
     found = scan_secrets(docs).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    cleaned = docs.join(found, "doc_id", "left").withColumn("text", text)
+    cleaned = docs.join(written(found, "secrets"), "doc_id", "left").withColumn("text", text)
     return cleaned.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(
         F.char_length("text")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -51,7 +59,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add how many words the mix takes of each document and how often it repeats it; drop what it doesn't take."""
     mix = mix_sources(docs).where("taken > 0").select("doc_id", "taken", (F.col("taken") / F.col("size")).alias("repeats"))
-    return docs.join(mix.dropDuplicates(["doc_id"]), "doc_id")
+    return docs.join(written(mix.dropDuplicates(["doc_id"]), "mix"), "doc_id")
 
 
 STAGES = [
