@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 
 def components(edges: DataFrame, folder: str) -> DataFrame:
@@ -16,7 +16,8 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     spark, seen, step = edges.sparkSession, None, 0
     edges = edges.where("a != b")
     while True:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                            .alias("edge")).select("edge.*")
         least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
         large = both.join(least, F.col("a") == F.col("node")).where("b > a").select(
             F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct()
@@ -24,10 +25,12 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
         small = large.join(low, F.col("a") == F.col("node")).select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("edge"))
-        small.select("edge.*").where("a != b").distinct().write.parquet(f"{folder}/{step}")
-        edges = spark.read.parquet(f"{folder}/{step}")
-        state = edges.select(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen or not state[0]:
+        state = Observation()
+        small.select("edge.*").where("a != b").distinct().observe(
+            state, F.count("*").alias("edges"), F.bit_xor(F.xxhash64("a", "b")).alias("digest")).write.parquet(
+            f"{folder}/{step}")
+        edges, state = spark.read.parquet(f"{folder}/{step}"), state.get
+        if state == seen or not state["edges"]:
             break
         seen, step = state, step + 1
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -133,7 +133,7 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     same = Window.partitionBy("signature").orderBy("node")
     (sets.join(distinct.select("node"), F.col("id") == F.col("node"), "left_semi")
      .select(F.col("id").alias("node"), F.explode("signatures").alias("signature"))
-     .select(F.col("node").alias("a"), F.lag("node").over(same).alias("b"))
+     .select(F.col("node").alias("a"), F.first("node").over(same).alias("b"))
      .where("a != b").distinct().write.parquet(f"{folder}/candidates"))
     groups = components(spark.read.parquet(f"{folder}/candidates"), f"{folder}/groups")
     # Sets can only be alike within their size class or the next one, so each class of a group meets itself and
