@@ -3,7 +3,7 @@
 Every outer fold o tunes on its training rows, dealt into inner folds, and is scored by the
 candidate that won there, refitted on all of o's training rows. Logistic regression and
 boosting fit every (outer fold, inner fold, candidate) model in the same passes over the rows;
-the tree and the forest fit one MLlib model per task, several tasks at a time. Gaussian naive
+the tree and the forest grow once per criterion and leaf size, several growths at a time. Gaussian naive
 Bayes has no grid and fits all folds from one aggregation.
 """
 
@@ -28,6 +28,7 @@ from foldwise.operators.folds import INNER_FOLDS, OUTER_FOLDS, SEED, inner_folds
 from foldwise.operators.grids import DEFAULTS, GRIDS, as_text, candidates
 from foldwise.operators.logistic import Problem, fit_many
 from foldwise.operators.metrics import weighted_metrics
+from foldwise.operators.trees import score_cuts, shared_growths
 
 NO_SEARCH = "No GridSearch"
 DEFAULT_FAILED = "Default Fit Failed"
@@ -209,31 +210,29 @@ def _boost_path(rows, cands, n_classes, k_outer, k_inner):
 
 
 def _generic_path(rows, classifier, cands, defaults, n_classes, d, k_outer, k_inner):
-    """One fit per (outer, inner, candidate), run concurrently; then refits of the winners."""
+    """One growth per (outer, inner, criterion and leaf size), run concurrently; then refits of the winners."""
     # A single candidate always wins its search, so only the refits are needed.
-    tasks = [(o, i, c) for o in range(1, k_outer + 1) for i in range(1, k_inner + 1) for c in range(len(cands))] \
-        if len(cands) > 1 else []
+    tasks = [(o, i, group) for o in range(1, k_outer + 1) for i in range(1, k_inner + 1)
+             for group in shared_growths(cands)] if len(cands) > 1 else []
 
     def inner_task(t):
-        o, i, c = t
+        o, i, group = t
         inner_of = F.element_at("inner", F.lit(o))
         train = rows.where((F.col("fold") != o) & (inner_of != i))
         test = rows.where((F.col("fold") != o) & (inner_of == i))
-        model = fit_classifier(classifier, train, n_classes, d, cands[c])
-        r = weighted_metrics(model.transform(test), [], actual="class_code", predicted="predicted").first()
-        return (o, c, i), r["f1"]
+        scores = score_cuts(train, test, [cands[c] for c in group], n_classes)
+        return {(o, c, i): score for c, score in zip(group, scores)}
 
     statuses, f1 = {}, {}
     failed_outer = set()
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        futures = {t: pool.submit(inner_task, t) for t in tasks}
-        for t, fut in futures.items():
+        futures = [(t[0], pool.submit(inner_task, t)) for t in tasks]
+        for o, fut in futures:
             try:
-                key, v = fut.result()
-                f1[key] = v
+                f1 |= fut.result()
             except Exception:  # a failed search falls back to the default parameters
-                failed_outer.add(t[0])
-                statuses[t[0]] = traceback.format_exc(limit=2)
+                failed_outer.add(o)
+                statuses[o] = traceback.format_exc(limit=2)
 
     chosen_idx, search = {}, []
     for o in range(1, k_outer + 1):
@@ -249,18 +248,18 @@ def _generic_path(rows, classifier, cands, defaults, n_classes, d, k_outer, k_in
             search.append((o, c + 1, as_text(cands[c]), mean, c == best))
 
     def outer_task(o):
-        searched = bool(cands) and o not in failed_outer
-        params = cands[chosen_idx[o]] if searched else defaults
         train, test = rows.where(F.col("fold") != o), rows.where(F.col("fold") == o)
-        try:
-            model = fit_classifier(classifier, train, n_classes, d, params)
-            out = model.transform(test).select("scan_id", "fold", "class_code", "probability", "predicted")
-            status = "Tuned" if searched else (NO_SEARCH if not cands else SEARCH_FAILED)
-            shown = as_text(params) if searched else {"status": status}
-            return o, out, shown, (status, statuses.get(o))
-        except Exception:  # no model for this fold: the fold is left out
-            status = DEFAULT_FAILED if not cands or not searched else ALL_FAILED
-            return o, None, {"status": status}, (status, traceback.format_exc(limit=2))
+        attempts = [(cands[chosen_idx[o]], "Tuned")] if cands and o not in failed_outer else []
+        error = statuses.get(o)
+        for params, status in attempts + [(defaults, SEARCH_FAILED if cands else NO_SEARCH)]:
+            try:
+                model = fit_classifier(classifier, train, n_classes, d, params)
+                out = model.transform(test).select("scan_id", "fold", "class_code", "probability", "predicted")
+                return o, out, as_text(params) if status == "Tuned" else {"status": status}, (status, error)
+            except Exception:  # the next attempt uses the default parameters
+                error = (error or "") + traceback.format_exc(limit=2)
+        status = ALL_FAILED if cands else DEFAULT_FAILED
+        return o, None, {"status": status}, (status, error)
 
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
         results = list(pool.map(outer_task, range(1, k_outer + 1)))
@@ -342,15 +341,20 @@ def grid_search(rows: DataFrame, classifier: str, n_classes: int, grid: dict | N
         held = gb.heldout_frame(res, n_classes).where(F.col("inner") > 0)
         f1 = _inner_f1(held.withColumnRenamed("candidate", "c").withColumnRenamed("inner", "i"), ["c", "i"])
     else:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+
         def task(t):
-            i, c = t
+            i, group = t
             train, test = staged.where(F.element_at("inner", 1) != i), staged.where(F.element_at("inner", 1) == i)
-            model = fit_classifier(classifier, train, n_classes, d, cands[c])
-            r = weighted_metrics(model.transform(test), [], actual="class_code", predicted="predicted").first()
-            return (c, i), r["f1"]
+            scores = score_cuts(train, test, [cands[c] for c in group], n_classes)
+            return {(c, i): score for c, score in zip(group, scores)}
 
-        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-            f1 = dict(pool.map(task, [(i, c) for i in range(1, k_inner + 1) for c in range(len(cands))]))
+        try:
+            with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+                found = list(pool.map(task, [(i, g) for i in range(1, k_inner + 1) for g in shared_growths(cands)]))
+        finally:
+            staged.unpersist()
+        f1 = {key: score for part in found for key, score in part.items()}
     per_cand = {}
     for (c, i), v in f1.items():
         per_cand.setdefault(c, []).append(v)
