@@ -67,6 +67,10 @@ def score_linear(rows: DataFrame, weights: dict[str, np.ndarray], key: F.Column)
 
 # ---------------------------------------------------------------- nested cross-validation
 
+class NoFoldFitted(RuntimeError):
+    """No fold of a pair could be fitted, not even with the default parameters."""
+
+
 @dataclass
 class NestedResult:
     fold_scores: DataFrame            # data, classifier, fold, accuracy, precision, recall, f1, best_params
@@ -265,7 +269,7 @@ def _generic_path(rows, classifier, cands, defaults, n_classes, d, k_outer, k_in
         results = list(pool.map(outer_task, range(1, k_outer + 1)))
     frames = [r[1] for r in results if r[1] is not None]
     if not frames:
-        raise RuntimeError(f"every fold of {classifier} failed")
+        raise NoFoldFitted(f"every fold of {classifier} failed: {results[0][3][1]}")
     preds = frames[0]
     for fr in frames[1:]:
         preds = preds.unionByName(fr)
