@@ -87,8 +87,11 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     return full / np.convolve(np.ones(len(values)), kernel)[reach:reach + len(values)]
 
 
-def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.25) -> str:
-    """The main text of a page, its blocks joined by an empty line; empty if it has none."""
+def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.25, full: float = 160.0) -> str:
+    """The main text of a page, its blocks joined by an empty line; empty if it has none.
+
+    From full characters per tag on, a line is as dense as prose gets: longer ones don't outweigh other sections.
+    """
     parser = Lines()
     parser.feed(html or "")
     parser.close()
@@ -96,8 +99,10 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.25) ->
     if not parser.lines:
         return ""
     texts, plain, tags, regions = zip(*parser.lines)
-    ratio = smoothed(np.array(plain) / np.maximum(1, tags), sigma)
-    # Regions cluster by their densest line: those near the densest region's density are content.
+    ratio = smoothed(np.minimum(full, np.array(plain) / np.maximum(1, tags)), sigma)
+    # Regions cluster by their densest line: those near the densest region's density are content. Lines of links
+    # get their density from their neighbours only, so they don't speak for their region.
+    ratio[np.array(plain) < threshold * np.array([len(t) for t in texts])] = 0
     names, region = np.unique(regions, return_inverse=True)
     density = np.zeros(len(names))
     np.maximum.at(density, region, ratio)
@@ -107,7 +112,8 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 0.25) ->
 def extract_main_text(html: str = "html") -> Column:
     """A column with the main text of each whole page.
 
-    Lines of text are weighed by characters outside links per tag, smoothed over neighbouring lines; regions
+    Lines of text are weighed by characters outside links per tag, up to those of an ordinary paragraph, and smoothed
+    over neighbouring lines; regions
     whose densest line reaches a share of the page's densest are kept whole, in page order. Character
     references are decoded and white space inside a block becomes one space. Null, empty and text-free pages
     give an empty text; pages cut short keep the text that they have.
