@@ -45,12 +45,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts by kind, a digest of the certain ones, and all spans."""
+    """Secrets of every document: counts by kind, a digest of the certain ones, all spans, and the copied examples."""
     found = scan_secrets(table(spark, folder, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
-                        joined(F.col("spans")).alias("spans"), "n_copied")
+                        joined(F.col("spans")).alias("spans"), "n_copied", joined(F.col("copied")).alias("copied"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

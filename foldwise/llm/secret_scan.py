@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: The kinds whose matches always count, in the order that breaks ties: name, pattern, least length of
@@ -11,9 +13,14 @@ BASE_KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 20, 0),
     ("hex", r"[0-9a-f]+", 24, 0),
 )
-#: Long words that mix capitals, small letters and digits: secrets only if few owners share them.
+#: Long words that mix capitals, small letters and digits, and long runs of digits with letters of one case: secrets
+#: only if few owners share them.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
-                    r"[A-Za-z0-9+/_=-]{24,}", 24, 0)
+                    r"[A-Za-z0-9+/_=-]{24,}"
+                    r"|(?<![A-Za-z0-9])(?:(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{24,}"
+                    r"|(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{24,})(?![A-Za-z0-9])", 24, 0)
+#: Least entropy of a run in one case, in bits per character; random hex digits have about 3.5.
+LEAST_ENTROPY = 3.0
 #: Finds quickly whether a text can hold any match of a kind that is long enough.
 HINTS = {"assign": r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", "access": r"AKIA[A-Z0-9]{16}",
          "hex": r"[0-9a-f]{24}", "opaque": OPAQUE[1]}
@@ -43,6 +50,19 @@ def _matches(text: Column, kind: str, pattern: str, least: int, group: int) -> C
         F.array().cast(span))
 
 
+def _looks_random(word: Column) -> Column:
+    """Whether a word mixes cases or has the character entropy of a key."""
+    size, small = F.char_length(word), F.lower(word)
+
+    def bits(character: Column) -> Column:
+        share = (size - F.char_length(F.replace(small, character, F.lit("")))) / size
+        return F.when(share > 0, -share * F.log2(share)).otherwise(0.0)
+
+    letters = F.array(*map(F.lit, string.ascii_lowercase + string.digits))
+    entropy = F.aggregate(letters, F.lit(0.0), lambda total, character: total + bits(character))
+    return ((word != small) & (word != F.upper(word))) | (entropy >= LEAST_ENTROPY)
+
+
 def joined(spans: Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -52,32 +72,34 @@ def scan_secrets(docs: DataFrame, max_owners: int = 2, id: str = "doc_id", text:
                  owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Find the secrets of every whole text.
 
-    Returns one row per distinct id: id, base (spans of BASE_KINDS), spans (those and the opaque words that
-    look live, in text order) and n_copied (opaque words left out as widely copied examples). Every opaque word
-    is counted over the whole corpus by distinct repositories and owners; it looks live while at most
-    max_owners owners hold it. Offsets count code points, the end is exclusive. A null text has no spans;
-    null owners count as one owner. Rows without id are kept as one row each and share no counts.
+    Returns one row per input row: id, base (spans of BASE_KINDS), spans (those and the opaque words that look
+    live, in text order), copied (spans of any kind whose secret is a widely copied example) and n_copied (their
+    number). Every secret is counted over the whole corpus by distinct repositories and owners; it looks live
+    while at most max_owners owners hold it. Base spans stay in spans even if copied. Offsets count code points,
+    the end is exclusive. A null text has no spans; null owners count as one owner. The secrets of rows without
+    id are counted, but never reported as copied.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                        F.col(repository).cast("string").alias("repository"),
                        F.array_sort(F.concat(*[_matches(body, *k) for k in BASE_KINDS])).alias("base"),
-                       _matches(body, *OPAQUE).alias("opaque"))
-    held = rows.where(F.size("opaque") > 0).select("id", "owner", "repository", F.explode("opaque").alias("span"))
-    held = held.withColumn("digest", F.sha2(F.col("span.secret"), 256))
-    owners = (held.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
-              .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
-              .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = (held.join(owners, "digest").groupBy("id")
-            .agg(F.collect_set(F.when(F.col("owners") <= max_owners, F.col("span"))).alias("added"),
-                 F.count(F.when(F.col("owners") > max_owners, 1)).alias("copied")))
+                       F.filter(_matches(body, *OPAQUE), lambda s: _looks_random(s["secret"])).alias("opaque"))
     # An opaque word that a base span covers already is not reported twice.
-    merged = F.concat("base", F.filter(F.coalesce("added", F.array().cast(rows.schema["base"].dataType)),
-                                       lambda a: ~F.exists("base", lambda b: (b["start"] < a["end"]) & (
-                                           a["start"] < b["end"]))))
-    return rows.join(live, "id", "left").select(
-        F.col("id").alias(id), "base", F.array_sort(merged).alias("spans"),
-        F.coalesce("copied", F.lit(0)).alias("n_copied"))
+    rows = rows.withColumn("opaque", F.filter("opaque", lambda a: ~F.exists("base", lambda b: (
+        b["start"] < a["end"]) & (a["start"] < b["end"]))))
+    held = rows.select("id", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("span"))
+    # A full stop or padding after a secret belongs to it in some kinds only.
+    held = held.withColumn("digest", F.sha2(F.rtrim("span.secret", F.lit(".=")), 256))
+    examples = (held.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
+                .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
+                .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+                .where(F.col("owners") > max_owners).select("digest"))
+    copied = held.join(examples, "digest").groupBy("id").agg(F.collect_set("span").alias("shared"))
+    none = F.array().cast(rows.schema["base"].dataType)
+    return rows.join(copied, "id", "left").withColumn("shared", F.coalesce("shared", none)).select(
+        F.col("id").alias(id), "base", F.array_sort(F.concat("base", F.array_except("opaque", "shared"))).alias("spans"),
+        F.array_sort(F.array_intersect(F.concat("base", "opaque"), "shared")).alias("copied")).withColumn(
+        "n_copied", F.size("copied"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
