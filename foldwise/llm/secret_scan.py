@@ -69,31 +69,36 @@ def joined(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, max_owners: int = 2, id: str = "doc_id", text: str = "text",
-                 owner: str = "source", repository: str = "doc_id") -> DataFrame:
+                 owner: str = "source", repository: str = "doc_id", max_repositories: int = 3) -> DataFrame:
     """Find the secrets of every whole text.
 
     Returns one row per input row: id, base (spans of BASE_KINDS), spans (those and the opaque words that look
     live, in text order), copied (spans of any kind whose secret is a widely copied example) and n_copied (their
     number). Every secret is counted over the whole corpus by distinct repositories and owners; it looks live
-    while at most max_owners owners hold it. Base spans stay in spans even if copied. Offsets count code points,
+    while at most max_owners owners or at most max_repositories repositories hold it. Copies of one text count as
+    one, for the first of their owners; texts of two words at most, such as a label and its key, count each, as they
+    are equal wherever the key is pasted. Base spans stay in spans even if copied. Offsets count code points,
     the end is exclusive. A null text has no spans; null owners count as one owner. The secrets of rows without
     id are counted, but never reported as copied.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                        F.col(repository).cast("string").alias("repository"),
+                       F.when(body.rlike(r"\S\s+\S+\s+\S"), F.xxhash64(body)).otherwise(
+                           F.xxhash64(F.col(owner), F.col(repository))).alias("copy"),
                        F.array_sort(F.concat(*[_matches(body, *k) for k in BASE_KINDS])).alias("base"),
                        F.filter(_matches(body, *OPAQUE), lambda s: _looks_random(s["secret"])).alias("opaque"))
     # An opaque word that a base span covers already is not reported twice.
     rows = rows.withColumn("opaque", F.filter("opaque", lambda a: ~F.exists("base", lambda b: (
         b["start"] < a["end"]) & (a["start"] < b["end"]))))
-    held = rows.select("id", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("span"))
+    held = rows.select("id", "owner", "repository", "copy", F.explode(F.concat("base", "opaque")).alias("span"))
     # A full stop or padding after a secret belongs to it in some kinds only.
     held = held.withColumn("digest", F.sha2(F.rtrim("span.secret", F.lit(".=")), 256))
-    examples = (held.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
+    holders = held.groupBy("digest", "copy").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    examples = (holders.select("digest", "first.*").groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
                 .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
                 .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-                .where(F.col("owners") > max_owners).select("digest"))
+                .where((F.col("owners") > max_owners) & (F.col("repositories") > max_repositories)).select("digest"))
     copied = held.join(examples, "digest").groupBy("id").agg(F.collect_set("span").alias("shared"))
     none = F.array().cast(rows.schema["base"].dataType)
     return rows.join(copied, "id", "left").withColumn("shared", F.coalesce("shared", none)).select(
