@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from foldwise.llm.text import byte_words
 
-#: How far below the median of its language and length a text's token entropy may lie, in nats; how far
+#: How far below the usual one of its language and length a text's token entropy may lie, in nats; how far
 #: characters per token may lie below its language's median, in median-sized errors of the text's length;
 #: and how far the share of byte-fallback tokens may lie above its language's median.
 ENTROPY_BAND, CHARS_BAND, BYTES_BAND = 0.3, 5.0, 0.2
@@ -76,6 +76,20 @@ def measure_text(text: str | None, fertility: Fertility) -> tuple:
             *fertility.measure(words, chars))
 
 
+def usual_entropy(medians: Column, length: Column) -> Column:
+    """The entropy that texts of exactly this length (log2 of tokens) usually have.
+
+    medians holds structs of a length and the median entropy of texts around it, in order. Between two of them
+    the value is interpolated. Below the first it falls as fast as entropy can, by the logarithm of the length;
+    beyond the last it stays.
+    """
+    below = F.try_element_at(F.filter(medians, lambda m: m["at"] <= length), F.lit(-1))
+    above = F.try_element_at(F.filter(medians, lambda m: m["at"] > length), F.lit(1))
+    rise = (above["entropy"] - below["entropy"]) * (length - below["at"]) / (above["at"] - below["at"])
+    return F.when(below.isNull(), above["entropy"] - (above["at"] - length) * float(np.log(2))).otherwise(
+        below["entropy"] + F.coalesce(rise, F.lit(0.0)))
+
+
 def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_id", text: str = "text",
                   lang: str = "lang", cache_size: int = 200_000) -> DataFrame:
     """Count repetition in every whole text and hold its vocabulary fit against its language's.
@@ -98,17 +112,18 @@ def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_
         return pd.DataFrame([measure_text(t, _fertilities[cache_size]) for t in texts], columns=columns)
 
     docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), measured(text).alias("m")).select(
-        "id", "lang", "m.*", F.floor(F.log2(F.greatest("m.n_tokens", F.lit(1)))).alias("length")).write.parquet(folder)
+        "id", "lang", "m.*", F.log2(F.greatest("m.n_tokens", F.lit(1))).alias("length")).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
     sound = rows.where("not base_failed")
     middle = lambda c: F.percentile_approx(c, 0.5, 1000)
     by_lang = sound.groupBy(F.col("lang").alias("a_lang")).agg(
         middle("chars_per_token").alias("usual_chars"), middle("byte_share").alias("usual_bytes"))
-    by_length = sound.groupBy(F.col("lang").alias("b_lang"), F.col("length").alias("b_length")).agg(
-        middle("entropy").alias("usual_entropy"))
-    fits = ((F.col("entropy") >= F.col("usual_entropy") - ENTROPY_BAND)
+    by_length = (sound.groupBy("lang", F.floor("length")).agg(middle("length").alias("at"), middle("entropy").alias("entropy"))
+                 .groupBy(F.col("lang").alias("b_lang"))
+                 .agg(F.array_sort(F.collect_list(F.struct("at", "entropy"))).alias("medians")))
+    fits = ((F.col("entropy") >= usual_entropy(F.col("medians"), F.col("length")) - ENTROPY_BAND)
             & (F.col("chars_per_token") >= F.col("usual_chars") - CHARS_BAND / F.sqrt("n_tokens"))
             & (F.col("byte_share") <= F.col("usual_bytes") + BYTES_BAND))
     return (rows.join(by_lang, F.col("lang").eqNullSafe(F.col("a_lang")), "left")
-            .join(by_length, F.col("lang").eqNullSafe(F.col("b_lang")) & (F.col("length") == F.col("b_length")), "left")
+            .join(by_length, F.col("lang").eqNullSafe(F.col("b_lang")), "left")
             .select(F.col("id").alias(id), *columns, (~F.col("base_failed") & fits).alias("kept")))
