@@ -42,8 +42,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, lightly edited or not."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that hold a benchmark item, lightly edited or not.
+
+    A short item of one or two words, such as a name or a yes, stands in many texts by chance and drops none.
+    """
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("item_words > 2 or end - start >= 38")
     return docs.join(written(leaks.select("doc_id").distinct(), "leaked"), "doc_id", "left_anti")
 
 

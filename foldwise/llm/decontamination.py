@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -10,7 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 WHITE = re.compile(r"\s+")
-RESULT = "id {id}, item_id {item}, start long, end long, distance long, budget long"
+#: Characters of scripts that write words without spaces between them: each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
+INSIDE = re.compile(f"[^\\W{UNSPACED}]{{2}}")
+RESULT = "id {id}, item_id {item}, start long, end long, distance long, budget long, item_words long"
 
 
 def normalised(text: str | None) -> str:
@@ -41,11 +46,29 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def between_words(item: str, text: str, start: int, budget: int) -> tuple[int, int, int] | None:
+    """Distance, start and end of the closest stretch near start that cuts no word; at most one edit is told."""
+    found = []
+    for a in range(max(0, start - budget), start + budget + 1):
+        for b in range(a + len(item) - budget, min(len(text), a + len(item) + budget) + 1):
+            if a and INSIDE.match(text, a - 1) or INSIDE.match(text, b - 1):
+                continue
+            part = text[a:b]
+            same = len(os.path.commonprefix((item, part)))
+            if part == item:
+                found.append((0, a, b))
+            elif budget and item[same + (len(item) >= len(part)):] == part[same + (len(part) >= len(item)):]:
+                found.append((1, a, b))
+    return min(found, default=None)
+
+
 class Pieces:
     """An automaton of the pieces of a block of items; one piece of a leaked item is always intact."""
 
-    def __init__(self, items: list[tuple], error_share: float):
-        self.items = [(key, text, int(len(text) * error_share)) for key, text in items]
+    def __init__(self, items: list[tuple], error_share: float, least_chars: int):
+        self.least_chars = least_chars
+        self.items = [(key, text, min(int(len(text) * error_share), 1 if len(text) < least_chars else len(text)))
+                      for key, text in items]
         self.automaton = ahocorasick.Automaton()
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -57,7 +80,7 @@ class Pieces:
         self.automaton.make_automaton()
 
     def leaks(self, text: str) -> Iterator[tuple]:
-        """Each item found within its budget: key, start, end, distance, budget; the closest place per item."""
+        """Each item found within its budget: key, start, end, distance, budget, words; the closest place per item."""
         text, tried, best = normalised(text), set(), {}
         for last, held in self.automaton.iter(text):
             for n, offset in held:
@@ -66,6 +89,11 @@ class Pieces:
                 if (n, start) in tried or best.get(n, (1,))[0] == 0:
                     continue
                 tried.add((n, start))
+                if len(item) < self.least_chars:
+                    place = between_words(item, text, start, budget)
+                    if place and place < best.get(n, (budget + 1,)):
+                        best[n] = place
+                    continue
                 if text.startswith(item, max(0, start)) and start >= 0:
                     best[n] = (0, start, start + len(item))
                     continue
@@ -74,7 +102,8 @@ class Pieces:
                 if distance <= budget and distance < best.get(n, (budget + 1,))[0]:
                     best[n] = (distance, max(0, low + end - len(item)), low + end)
         for n, (distance, start, end) in best.items():
-            yield self.items[n][0], start, end, distance, self.items[n][2]
+            key, item, budget = self.items[n]
+            yield key, start, end, distance, budget, len(WORD.findall(item))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, least_chars: int = 40,
@@ -82,17 +111,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
                item_text: str = "text") -> DataFrame:
     """Pairs of documents and benchmark items that they hold with at most error_share of the item edited.
 
-    Returns id, item_id, start and end (in the normalised text), distance and budget: one row per pair, for
-    the closest place. Texts are compared in lower case with white space evened out. Each item is cut into one
+    Returns id, item_id, start and end (in the normalised text), distance, budget and item_words (the item's number
+    of words): one row per pair, for the closest place. Texts are compared in lower case with white space evened out. Each item is cut into one
     more piece than its budget of edits; whoever holds the item holds a piece intact, so only places around
-    exact pieces are measured. Items under least_chars (null ones too) are too common to prove a leak and are
-    left out; null texts hold nothing. Items travel to the tasks in blocks of block_chars, one pass over the
+    exact pieces are measured. Items under least_chars are found with one edit at most, and only as whole words; very
+    short ones may be common phrases, which the caller can tell by item_words. Null and empty items are left out;
+    null texts hold nothing. Items travel to the tasks in blocks of block_chars, one pass over the
     documents each, so the item table may be of any size.
     """
     spark, blocks, size = docs.sparkSession, [[]], 0
     for key, body in items.select(item_id, item_text).distinct().toLocalIterator():
         body = normalised(body)
-        if len(body) < least_chars:
+        if not body:
             continue
         if blocks[-1] and size + len(body) > block_chars:
             blocks.append([])
@@ -106,7 +136,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
         shared = spark.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            pieces = Pieces(shared.value, error_share)
+            pieces = Pieces(shared.value, error_share, least_chars)
             for batch in batches:
                 found = [(key, *leak) for key, body in batch.itertuples(index=False, name=None) if body
                          for leak in pieces.leaks(body)]
