@@ -14,7 +14,7 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-#: From here on letter classes differ between Unicode versions; such texts are encoded whole.
+#: From here on letter classes differ between Unicode versions; the library itself cuts such texts.
 FIRST_UNCERTAIN = "　"
 
 
@@ -42,9 +42,12 @@ class TokenCounter:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        if max(text) >= FIRST_UNCERTAIN or any(s in text for s in self.specials):
+        if any(s in text for s in self.specials):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        pieces = PRE_TOKEN.findall(text)
+        if max(text) >= FIRST_UNCERTAIN:
+            pieces = [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        else:
+            pieces = PRE_TOKEN.findall(text)
         missing = list(set(pieces).difference(self.lengths))
         if missing:
             if len(self.lengths) + len(missing) > self.cache_size + len(self.frequent):
