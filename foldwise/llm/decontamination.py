@@ -112,28 +112,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
     """Pairs of documents and benchmark items that they hold with at most error_share of the item edited.
 
     Returns id, item_id, start and end (in the normalised text), distance, budget and item_words (the item's number
-    of words): one row per pair, for the closest place. Texts are compared in lower case with white space evened out. Each item is cut into one
-    more piece than its budget of edits; whoever holds the item holds a piece intact, so only places around
-    exact pieces are measured. Items under least_chars are found with one edit at most, and only as whole words; very
-    short ones may be common phrases, which the caller can tell by item_words. Null and empty items are left out;
-    null texts hold nothing. Items travel to the tasks in blocks of block_chars, one pass over the
-    documents each, so the item table may be of any size.
+    of words): one row per pair, for the closest place. Texts are compared in lower case with white space evened
+    out. Each item is cut into one more piece than its budget of edits; whoever holds the item holds a piece intact,
+    so only places around exact pieces are measured. Items under least_chars are found with one edit at most, and
+    only as whole words; very short ones may be common phrases, which the caller can tell by item_words. Null and
+    empty items are left out; null texts hold nothing. Items travel to the tasks in blocks of block_chars, one pass
+    over the documents each. The driver reads one block at a time; Spark keeps the others, on disk if memory is short.
     """
-    spark, blocks, size = docs.sparkSession, [[]], 0
-    for key, body in items.select(item_id, item_text).distinct().toLocalIterator():
-        body = normalised(body)
-        if not body:
-            continue
-        if blocks[-1] and size + len(body) > block_chars:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((key, body))
-        size += len(body)
     schema = RESULT.format(id=docs.schema[id].dataType.simpleString(), item=items.schema[item_id].dataType.simpleString())
     columns = [c.split()[0] for c in schema.split(", ")]
 
     def search(block: list[tuple]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pieces = Pieces(shared.value, error_share, least_chars)
@@ -144,7 +134,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
 
         return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(scan, schema)
 
-    found = search(blocks[0])
-    for block in blocks[1:]:
-        found = found.union(search(block))
+    found, block, size = None, [], 0
+    for key, body in items.select(item_id, item_text).distinct().toLocalIterator():
+        body = normalised(body)
+        if not body:
+            continue
+        if block and size + len(body) > block_chars:
+            found = found.union(search(block)) if found else search(block)
+            block, size = [], 0
+        block.append((key, body))
+        size += len(body)
+    found = found.union(search(block)) if found else search(block)
     return found.withColumnRenamed("id", id)
