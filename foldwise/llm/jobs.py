@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -10,14 +11,20 @@ from foldwise.llm.decontamination import find_leaks
 from foldwise.llm.html_text import extract_main_text
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.ngram_join import join_ngrams
+from foldwise.llm.periodic_runs import collapse_runs
 from foldwise.llm.phrase_dedup import remove_repeats
 from foldwise.llm.quality_model import fit_quality, score_quality
 from foldwise.llm.quality_rules import quality_rules
 from foldwise.llm.secret_scan import joined, scan_secrets
 from foldwise.llm.tokens import count_tokens
+from foldwise.llm.url_filter import judge_urls
+from foldwise.llm.vector_codes import compress_vectors
 from foldwise.llm.warc import read_archives, write_archives
 from foldwise.session import work_folder
 
+#: Sites and sections that are allowed or not; the longest that fits an address decides.
+URL_RULES = {"com/": True, "example.com/en/": False, "www.example.com/en/": True, "net/es/": False, "net/fr/": False}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -91,3 +98,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     network = fit_quality(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), score_quality(docs, network).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all vectors, their errors and those of their label, and a digest of the codebooks."""
+    coded, books = compress_vectors(table(spark, folder, "embeddings"), work_folder(spark, "vector-codes"))
+    numbers = ",".join(str(n) for book in books for n in book.ravel().tolist())
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page is allowed, and the rule that says so."""
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES, work_folder(spark, "url-filter"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without their repeats."""
+    longest = F.get(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"]).when(
+        a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int")), F.lit(0))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return collapse_runs(docs).withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"), F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"))
