@@ -186,7 +186,7 @@ def compress_vectors(vectors: DataFrame, folder: str, parts: int = 4, entries: i
         books = after
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = [Codebook(b, exact) for b in books]
+        known = [Codebook(b, exact) for b in books if len(b)]
         for batch in batches:
             for ids, orders, kind, points in batch.itertuples(index=False, name=None):
                 codes, error = np.zeros((len(ids), parts), np.int32), np.zeros(len(ids), np.int64)
