@@ -23,14 +23,14 @@ def test_the_longest_rule_decides(spark):
 
 
 def test_pure_templates_are_rejected_and_mixed_ones_are_not(spark):
-    # Invented addresses. Rules cover single users' offers only; other users' offers are of the same template.
-    offers = [f"http://shop.org/user{name}/offers/{n}" for name in "abcdefghijklmnopqrst" for n in range(10)]
-    news = [f"http://shop.org/news/{word}/{n}" for word in ("red", "blue") for n in range(60)]
-    rules = {f"shop.org/user{name}/": False for name in "abcdefghijklmno"} | {"shop.org/news/red/": True}
-    found = judged(spark, offers + news, rules)
-    last = found[len(offers) - 1]
-    assert last.rule is None and last.template == "/*/offers/*" and last.verdict == "block"
-    assert all(found[len(offers) + n].verdict == "allow" for n in range(len(news)))
+    # Invented addresses. Rules cover some users only; the pages of others are of the same templates.
+    users = "abcdefghijklmnopqrst"
+    urls = [f"http://shop.org/user{name}/{part}/{n}" for part in ("offers", "about") for name in users for n in range(10)]
+    rules = {f"shop.org/user{name}/offers/": False for name in users[:15]} | {f"shop.org/user{name}/about/": True for name in users[:15]}
+    found = judged(spark, urls, rules)
+    offer, about = found[199], found[399]
+    assert (offer.rule, offer.template, offer.verdict) == (None, "/*/offers/*", "block")
+    assert (about.rule, about.template, about.verdict) == (None, "/*/about/*", "allow")
 
 
 def test_a_few_labels_reject_nothing(spark):
