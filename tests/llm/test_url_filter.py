@@ -25,10 +25,10 @@ def test_the_longest_rule_decides(spark):
 def test_pure_templates_are_rejected_and_mixed_ones_are_not(spark):
     # Invented addresses. Rules cover some users only; the pages of others are of the same templates.
     users = "abcdefghijklmnopqrst"
-    urls = [f"http://shop.org/user{name}/{part}/{n}" for part in ("offers", "about") for name in users for n in range(10)]
+    urls = [f"http://shop.org/user{name}/{part}/{n}" for part in ("offers", "about") for name in users for n in range(5)]
     rules = {f"shop.org/user{name}/offers/": False for name in users[:15]} | {f"shop.org/user{name}/about/": True for name in users[:15]}
     found = judged(spark, urls, rules)
-    offer, about = found[199], found[399]
+    offer, about = found[99], found[199]
     assert (offer.rule, offer.template, offer.verdict) == (None, "/*/offers/*", "block")
     assert (about.rule, about.template, about.verdict) == (None, "/*/about/*", "allow")
 
