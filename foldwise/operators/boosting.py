@@ -1,43 +1,44 @@
-"""Multiclass gradient-boosted trees with a softmax objective, grown level by level on Spark.
-
-Features are cut once into quantile bins. Every boosting round adds one regression tree per
-class to per-class margins; probability is the softmax of the margins, and each row's gradient
-and Hessian are g = p - y and h = 2 p (1 - p). A tree grows one level per pass over the rows: each
-task builds gradient/Hessian histograms of its rows per (model, class, node) with NumPy, Spark
-shuffles them by that key, and a grouped step picks each node's best split with the gain
-G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda), kept when it exceeds gamma and both
-children have Hessian >= 1. Leaves are -rate * G / (H + lambda). Only split decisions reach the
-driver. Margins live in a persisted table that each round rewrites; it is checkpointed every
-few rounds to cut lineage, so a lost executor recomputes at most those rounds.
-
-Many models train in the same passes: model (o, i) learns from the rows whose outer fold is not
-o (o = 0: all rows) and, when i > 0, whose inner fold under o is not i. The margins of a model
-on rows it did not learn from are its held-out predictions.
+"""Multiclass gradient-boosted trees with a softmax objective, for many models at once.
+
+Features are cut once into quantile bins. Every round adds one regression tree per class to the margins of each model;
+probability is the softmax of the margins, and a row's gradient and Hessian are g = p - y and h = 2 p (1 - p). A split's
+gain is G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda); it is kept if it exceeds gamma and both children have a
+Hessian of 1 or more. Leaves are -rate * G / (H + lambda).
+
+The rows stay distributed, in packed blocks with the margins of a group of models each. In every pass, nodes with many
+rows send histograms, which are summed and split, level by level. A node with few rows sends these instead, and whoever
+receives them finishes it with all its descendants. If that node is the root, the task holds all rows that the model
+learns from, and goes on with the next rounds. So deep levels and small tables need no passes, and no task learns from
+more than NODE_ROWS rows. All ways split alike. Of large models, only trees reach the driver, and the margins are
+written every few rounds, so that a lost executor costs at most those.
+
+Model (o, i) learns from the rows whose outer fold is not o (o = 0: all rows) and, when i > 0, whose inner fold under o
+is not i. Its margins on the other rows are its held-out predictions. Models that differ only in their number of rounds
+are one run, looked at after each of these numbers.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from foldwise.functions.exprs import array_argmax
-from foldwise.functions.partials import encode, matrix
-from foldwise.session import checkpoint_root
+from foldwise.functions.partials import matrix
+from foldwise.session import work_folder
 
 LAMBDA = 1.0
 MIN_CHILD_WEIGHT = 1.0
-BINS = 64
-CHECKPOINT_EVERY = 10
-NODE_BLOCK = 16
-ROWS_PER_PARTITION = 250_000
+BINS = 32
+#: Rows that a node may have for one task to finish it.
+NODE_ROWS = 100_000
+#: Models whose margins stand in one packed block, and rows of a block.
+GROUP_MODELS, BLOCK_ROWS = 36, 10_000
+WRITE_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -53,474 +54,500 @@ class BoostSpec:
 
 
 @dataclass
-class Tree:
-    """Heap-indexed tree: node i has children 2i+1 and 2i+2; a leaf has feature -1."""
-
-    feature: dict = field(default_factory=dict)
-    threshold: dict = field(default_factory=dict)  # bin index: bin <= threshold goes left
-    value: dict = field(default_factory=dict)
-
-    def arrays(self, depth: int):
-        size = 2 ** (depth + 1) + 1
-        feat = np.full(size, -1, dtype=np.int64)
-        thr = np.zeros(size, dtype=np.int64)
-        val = np.zeros(size)
-        for nd, f in self.feature.items():
-            feat[nd], thr[nd] = f, self.threshold[nd]
-        for nd, v in self.value.items():
-            val[nd] = v
-        return feat, thr, val
-
-    def route(self, bins: np.ndarray, levels: int, arrays=None) -> np.ndarray:
-        """Node index reached by each row after ``levels`` levels (stops at leaves)."""
-        feat, thr, _ = arrays if arrays is not None else self.arrays(max(levels, 1))
-        node = np.zeros(len(bins), dtype=np.int64)
-        rows = np.arange(len(bins))
-        for _ in range(levels):
-            f = feat[node]
-            split = f >= 0
-            if not split.any():
+class Trees:
+    """One tree per class, as heaps: node i has the children 2i+1 and 2i+2; a leaf's cut is -1.
+
+    A cut is a cell, that is a bin of a feature, with all features' bins in a row; rows up to it go left.
+    """
+
+    cut: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def empty(cls, classes: int, depth: int) -> Trees:
+        size = 2 ** (depth + 1) - 1
+        return cls(np.full((classes, size), -1, np.int32), np.zeros((classes, size)))
+
+    def leaves(self, cells: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """The node in which each row ends, per class."""
+        classes, size = self.cut.shape
+        n, d = cells.shape
+        flat, first = cells.ravel(), np.tile(np.arange(n) * d, classes)
+        at = np.repeat(np.arange(classes) * size, n)
+        node, going = np.zeros(classes * n, np.int64), None
+        for _ in range(int(np.log2(size + 1)) - 1):
+            cut = self.cut.take(at + node if going is None else at[going] + node[going])
+            open_rows = np.flatnonzero(cut >= 0)
+            if not len(open_rows):
                 break
-            go_right = bins[rows, np.where(split, f, 0)] > thr[node]
-            node = np.where(split, 2 * node + 1 + go_right, node)
-        return node
+            cut, going = cut[open_rows], open_rows if going is None else going[open_rows]
+            node[going] = 2 * node[going] + 1 + (flat.take(first[going] + feature.take(cut)) > cut)
+        return node.reshape(classes, n)
 
-    def predict(self, bins: np.ndarray, depth: int) -> np.ndarray:
-        arr = self.arrays(depth)
-        return arr[2][self.route(bins, depth, arr)] if len(bins) else np.zeros(0)
+    def margins(self, cells: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """What the trees add to each row's margins."""
+        return np.take_along_axis(self.value, self.leaves(cells, feature), axis=1).T
 
 
 def bin_edges(df: DataFrame, d: int, bins: int = BINS, features: str = "features") -> list[np.ndarray]:
-    """Per-feature interior cut points at evenly spaced quantiles (one bounded-memory pass)."""
+    """Per feature, cut points at evenly spaced quantiles, in one pass of bounded memory."""
     probs = [i / bins for i in range(1, bins)]
     row = df.agg(*[F.percentile_approx(F.col(features)[j], probs, 10000).alias(f"q{j}") for j in range(d)]).first()
-    return [np.unique(np.array(row[f"q{j}"], dtype=float)) for j in range(d)]
+    return [np.unique(np.array(row[f"q{j}"] or [], dtype=float)) for j in range(d)]
 
 
-def _bins(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    out = np.empty(x.shape, dtype=np.int32)
-    for j, e in enumerate(edges):
-        out[:, j] = np.searchsorted(e, x[:, j], side="left")
-    return out
+class Cells:
+    """Numbers the bins of all features in a row."""
 
+    def __init__(self, edges: Sequence[np.ndarray]):
+        self.edges = list(edges)
+        widths = np.array([len(e) + 1 for e in edges])
+        self.first = np.cumsum(widths) - widths
+        self.feature = np.repeat(np.arange(len(widths)), widths)
 
-def _members(fold: np.ndarray, inner: np.ndarray | None, specs: Sequence[BoostSpec]) -> np.ndarray:
-    """n x M training membership."""
-    m = np.ones((len(fold), len(specs)), dtype=bool)
-    for i, s in enumerate(specs):
-        if s.outer:
-            m[:, i] &= fold != s.outer
-        if s.inner and inner is not None:
-            m[:, i] &= inner[:, s.outer - 1] != s.inner
-    return m
+    def bins(self, x: np.ndarray) -> np.ndarray:
+        return np.stack([np.searchsorted(e, x[:, j]) for j, e in enumerate(self.edges)], axis=1).astype(np.uint8)
 
-
-def _sampled(ids: np.ndarray, rnd: int, rate: float, seed: int) -> np.ndarray:
-    """Rows kept by the round's subsample: a hash of (seed, round, id), independent of partitioning."""
-    if rate >= 1.0:
-        return np.ones(len(ids), dtype=bool)
-    h = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed * 1000003 + rnd * 7919)) \
-        & np.uint64(0xFFFFFFFFFFFF)
-    h ^= h >> np.uint64(17)
-    h = (h * np.uint64(0xBF58476D1CE4E5B9)) & np.uint64(0xFFFFFFFFFFFF)
-    return (h.astype(np.float64) / float(0xFFFFFFFFFFFF)) < rate
+    def of(self, bins: np.ndarray) -> np.ndarray:
+        return bins + self.first
 
 
-def _softmax(z: np.ndarray) -> np.ndarray:
+def softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("_id", T.LongType(), False),
-    T.StructField("_fold", T.IntegerType(), False),
-    T.StructField("_inner", T.ArrayType(T.IntegerType()), True),
-    T.StructField("_y", T.IntegerType(), False),
-    T.StructField("_bins", T.ArrayType(T.IntegerType()), False),
-    T.StructField("_margin", T.ArrayType(T.DoubleType()), False),  # M x K, row-major
-])
-
-
-class _Split:
-    """Grouped step: total the histograms of a block of nodes and pick each node's best split."""
-
-    SCHEMA = ("k0 int, k1 int, k2 int, feature int, threshold int, gain double, g double, h double, "
-              "gl double, hl double")
-
-    def __init__(self, d: int, bins: int, gammas: Sequence[float], blocks: dict):
-        self.d, self.bins, self.gammas, self.blocks = d, bins, list(gammas), blocks
-
-    def run(self, pdf: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for b in pdf["payload"]:
-            arr = np.frombuffer(b, dtype=np.float64)
-            total = arr.copy() if total is None else total + arr
-        m, c, blk = (int(pdf[k].iloc[0]) for k in ("k0", "k1", "k2"))
-        if c < 0:
-            return pd.DataFrame({"k0": [m], "k1": [c], "k2": [blk], "feature": [-1], "threshold": [-1],
-                                 "gain": [0.0], "g": [float(total[0])], "h": [float(total[1])], "gl": [0.0],
-                                 "hl": [0.0]})
-        nodes = self.blocks[(m, c)][blk * NODE_BLOCK:(blk + 1) * NODE_BLOCK]
-        hist = total.reshape(len(nodes), 2, self.d, self.bins)
-        out = {k: [] for k in ("k0", "k1", "k2", "feature", "threshold", "gain", "g", "h", "gl", "hl")}
-        for i, nd in enumerate(nodes):
-            gs, hs = hist[i, 0], hist[i, 1]
-            g_tot, h_tot = gs[0].sum(), hs[0].sum()
-            if h_tot <= 0:
-                continue
-            gl = np.cumsum(gs, axis=1)[:, :-1]
-            hl = np.cumsum(hs, axis=1)[:, :-1]
-            gr, hr = g_tot - gl, h_tot - hl
-            gain = gl ** 2 / (hl + LAMBDA) + gr ** 2 / (hr + LAMBDA) - g_tot ** 2 / (h_tot + LAMBDA)
-            gain = np.where((hl >= MIN_CHILD_WEIGHT) & (hr >= MIN_CHILD_WEIGHT), gain, -np.inf)
-            feat, thr, best, bgl, bhl = -1, -1, 0.0, 0.0, 0.0
-            if gain.size and np.isfinite(gain).any():
-                j, t = np.unravel_index(int(np.argmax(gain)), gain.shape)
-                if gain[j, t] > max(self.gammas[m], 0.0):
-                    feat, thr, best, bgl, bhl = int(j), int(t), float(gain[j, t]), float(gl[j, t]), float(hl[j, t])
-            for key, v in (("k0", m), ("k1", c), ("k2", nd), ("feature", feat), ("threshold", thr), ("gain", best),
-                           ("g", float(g_tot)), ("h", float(h_tot)), ("gl", bgl), ("hl", bhl)):
-                out[key].append(v)
-        return pd.DataFrame(out)
-
-
-def _reducer(split: _Split):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return split.run(pdf)
-    return run
+def gradients(margin: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    p = softmax(margin)
+    return p - (y[:, None] == np.arange(p.shape[1])), np.maximum(2 * p * (1 - p), 1e-16)
+
+
+def histograms(cells: np.ndarray, rows: np.ndarray, node: np.ndarray, sums: Sequence[np.ndarray], nodes: int, width: int) -> np.ndarray:
+    """Sums of the rows' values per node and cell."""
+    at = (cells[rows] + (node * width)[:, None]).ravel()
+    return np.stack([np.bincount(at, np.repeat(s, cells.shape[1]), nodes * width).reshape(nodes, width) for s in sums])
+
+
+def best_cuts(hist: np.ndarray, feature: np.ndarray, gamma: float) -> np.ndarray:
+    """The cut of each node with the highest gain, the first on ties; -1 if none is worth it."""
+    width = np.searchsorted(feature, 1)
+    g, h = hist[0][:, :width].sum(axis=1)[:, None], hist[1][:, :width].sum(axis=1)[:, None]
+    # Every feature's cells add up to the node's total, which is taken off for the features before.
+    left_g, left_h = np.cumsum(hist[0], axis=1) - feature * g, np.cumsum(hist[1], axis=1) - feature * h
+    right_h = h - left_h
+    fits = (left_h >= MIN_CHILD_WEIGHT) & (right_h >= MIN_CHILD_WEIGHT)
+    node, cell = np.nonzero(fits)
+    left_g, left_h, right_h, g, h = left_g[fits], left_h[fits], right_h[fits], g[:, 0], h[:, 0]
+    gain = np.full(hist[0].shape, -np.inf)
+    # Rounding hides differences that only come from the order of sums.
+    gain[node, cell] = np.round(left_g ** 2 / (left_h + LAMBDA) + (g[node] - left_g) ** 2 / (right_h + LAMBDA), 9)
+    best = gain.argmax(axis=1)
+    return np.where(gain[np.arange(len(best)), best] - g ** 2 / (h + LAMBDA) > max(gamma, 1e-9), best, -1)
+
+
+def finish(cells: np.ndarray, feature: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int, gamma: float) -> Trees:
+    """Grow a tree per column of g and h down to depth, all together, level by level.
+
+    Nodes whose Hessian can't be shared by two children are leaves. Of two siblings, only the smaller one's rows are
+    summed; the other one gets what is left of the parent's sums.
+    """
+    (n, k), d, flat = g.shape, cells.shape[1], cells.ravel()
+    trees = Trees.empty(k, depth)
+    rows, node, g, h = np.tile(np.arange(n), k), np.repeat(np.arange(k), n), g.T.ravel(), h.T.ravel()
+    tree, place, parents = np.arange(k), np.zeros(k, np.int64), None
+    for level in range(depth + 1):
+        total = [np.bincount(node, s, len(tree)) for s in (g, h)]
+        trees.value[tree, place] = -total[0] / (total[1] + LAMBDA)
+        able = total[1] >= 2 * MIN_CHILD_WEIGHT
+        if level == depth or not able.any():
+            break
+        if parents is None:
+            hist = histograms(cells, rows, node, (g, h), k, len(feature))[:, able]
+        else:
+            pairs = able.reshape(-1, 2).any(axis=1)
+            sizes = np.bincount(node, minlength=len(tree)).reshape(-1, 2)
+            smaller = sizes[:, 1] < sizes[:, 0]
+            wanted = np.stack([pairs & ~smaller, pairs & smaller], axis=1).ravel()
+            few = np.flatnonzero(wanted.take(node))
+            own = histograms(cells, rows.take(few), (np.cumsum(pairs) - 1).take(node.take(few) >> 1), (g.take(few), h.take(few)),
+                             pairs.sum(), len(feature))
+            hist = np.empty((2, 2 * len(own[0]), len(feature)))
+            side = smaller[pairs].astype(np.int64)
+            hist[:, 2 * np.arange(len(side)) + side] = own
+            hist[:, 2 * np.arange(len(side)) + 1 - side] = parents[:, pairs] - own
+            hist = hist[:, able.reshape(-1, 2)[pairs].ravel()]
+        cut = np.full(len(tree), -1)
+        cut[able] = best_cuts(hist, feature, gamma)
+        split = cut >= 0
+        if not split.any():
+            break
+        trees.cut[tree[split], place[split]] = cut[split]
+        parents = hist[:, split[able]]
+        if not split.all():
+            onward = np.flatnonzero(split.take(node))
+            rows, node, g, h = rows.take(onward), node.take(onward), g.take(onward), h.take(onward)
+        own_cut = cut.take(node)
+        right = flat.take(rows * d + feature.take(own_cut)) > own_cut
+        node = (2 * (np.cumsum(split) - 1)).take(node) + right
+        tree, place = np.repeat(tree[split], 2), np.add.outer(2 * place[split], [1, 2]).ravel()
+    return trees
+
+
+def trained_rows(fold: np.ndarray, inner: np.ndarray, spec: BoostSpec) -> np.ndarray:
+    """Which rows a model learns from."""
+    rows = fold != spec.outer if spec.outer else np.ones(len(fold), bool)
+    return rows & (inner[:, spec.outer - 1] != spec.inner) if spec.inner else rows
+
+
+def learns_from(outer: int, inner: int, fold_col: str | None, inner_col: str | None) -> Column:
+    """trained_rows, as a condition on the table."""
+    rows = F.col(fold_col) != outer if outer else F.lit(True)
+    return rows & (F.get(F.col(inner_col), F.lit(outer - 1)) != inner) if inner else rows
+
+
+def sampled(ids: np.ndarray, step: int, rate: float, seed: int) -> np.ndarray:
+    """Rows that a round uses: a hash of seed, round and id decides, whatever the partitions."""
+    if rate >= 1.0:
+        return np.ones(len(ids), bool)
+    mask = np.uint64(0xFFFFFFFFFFFF)
+    h = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed * 1000003 + step * 7919)) & mask
+    h = ((h ^ (h >> np.uint64(17))) * np.uint64(0xBF58476D1CE4E5B9)) & mask
+    return h / float(mask) < rate
+
+
+PACKED = "kind int, model int, class int, node int, ids binary, fold binary, inner binary, y binary, bins binary, margin binary"
+COLUMNS = [c.split()[0] for c in PACKED.split(", ")]
+STATE, ROWS, SUMS, LOSS = range(4)
+HELD_OUT = "outer int, inner int, candidate int, id long, fold int, y int, probability array<double>"
+RESULT_COLUMNS = [c.split()[0] for c in HELD_OUT.split(", ")] + ["model", "step", "loss", "cut", "value"]
+
+
+@dataclass
+class Block:
+    """Unpacked rows with the margins of a group of models: rows x models x classes."""
+
+    ids: np.ndarray
+    fold: np.ndarray
+    inner: np.ndarray
+    y: np.ndarray
+    bins: np.ndarray
+    margin: np.ndarray
+
+    @classmethod
+    def unpack(cls, row, d: int, classes: int) -> Block:
+        ids = np.frombuffer(row.ids, np.int64)
+        n = len(ids)
+        return cls(ids, np.frombuffer(row.fold, np.int32), np.frombuffer(row.inner, np.int32).reshape(n, -1),
+                   np.frombuffer(row.y, np.int32), np.frombuffer(row.bins, np.uint8).reshape(n, d),
+                   np.frombuffer(row.margin, np.float64).reshape(n, -1, classes))
+
+    def where(self, rows: np.ndarray) -> Block:
+        """Some of the rows, without margins."""
+        return Block(*[getattr(self, f.name)[rows] for f in fields(self)[:-1]], np.zeros(0))
+
+    def pack(self, group: int) -> tuple:
+        return (STATE, group, 0, 0, *[a.tobytes() for a in (self.ids, self.fold, self.inner, self.y, self.bins, self.margin)])
 
 
 @dataclass
 class BoostResult:
+    """Models that share their rounds; their trees by round (if kept) and training log losses (if tracked); and the
+    prediction of every held-out row."""
+
     specs: list[BoostSpec]
-    edges: list[np.ndarray]
-    trees: list[list[list[Tree]]]  # per round, per model, per class
-    depth: int
-    losses: dict[int, list[float]]  # model index -> training log loss after each round
-    state: DataFrame | None = None
-
-
-def boost(df: DataFrame, specs: Sequence[BoostSpec], n_classes: int, id_col: str = "scan_id",
-          features: str = "features", label: str = "class_code", fold_col: str | None = "fold",
-          inner_col: str | None = None, bins: int = BINS, seed: int = 42, track_loss: bool = False) -> BoostResult:
-    """Train every model of ``specs`` together; returns trees, losses and the final margin table."""
-    spark = df.sparkSession
-    specs = list(specs)
-    n_models, k = len(specs), n_classes
+    cells: Cells
+    runs: list[BoostSpec]
+    trees: list[list[Trees]]
+    losses: list[list[float]]
+    heldout: DataFrame
+
+    def model(self, spec: BoostSpec) -> BoostingModel:
+        run = self.runs.index(run_of(spec))
+        return BoostingModel(self.cells, [step[run] for step in self.trees[:spec.n_estimators]])
+
+
+def run_of(spec: BoostSpec) -> BoostSpec:
+    """What models share that differ only in their number of rounds."""
+    return replace(spec, n_estimators=0, candidate=0)
+
+
+def boost(df: DataFrame, specs: Sequence[BoostSpec], n_classes: int, id_col: str = "scan_id", features: str = "features",
+          label: str = "class_code", fold_col: str | None = "fold", inner_col: str | None = None, bins: int = BINS,
+          seed: int = 42, track_loss: bool = False, keep_trees: bool = False, node_rows: int = NODE_ROWS,
+          edges: list[np.ndarray] | None = None) -> BoostResult:
+    """Train every model of specs together. Only with keep_trees does the driver keep more than one round's trees.
+
+    The result's heldout has one row per model and row that it didn't learn from: outer, inner, candidate, id_col, fold,
+    label, probability and predicted.
+    """
+    spark, specs = df.sparkSession, list(specs)
+    runs = list(dict.fromkeys(map(run_of, specs)))
+    rounds = [max(s.n_estimators for s in specs if run_of(s) == r) for r in runs]
     d = len(df.select(features).first()[features])
-    edges = bin_edges(df, d, bins, features)
-    n_bins = max(len(e) for e in edges) + 1
-    depth = max(s.max_depth for s in specs)
-    rounds = max(s.n_estimators for s in specs)
-    rates = np.array([s.learning_rate for s in specs])
-    active_rounds = np.array([s.n_estimators for s in specs])
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-    def init(batches):
-        for pdf in batches:
-            x = matrix(pdf[features])
-            inner = pdf[inner_col].to_numpy() if inner_col else None
-            yield pd.DataFrame({
-                "_id": pdf[id_col].astype("int64"),
-                "_fold": pdf[fold_col].astype("int32") if fold_col else np.zeros(len(pdf), dtype=np.int32),
-                "_inner": list(inner) if inner is not None else [None] * len(pdf),
-                "_y": pdf[label].astype("int32"),
-                "_bins": list(_bins(x, edges)) if len(x) else [],
-                "_margin": [np.zeros(n_models * k)] * len(pdf),
-            })
-
-    cols = [id_col, features, label] + ([fold_col] if fold_col else []) + ([inner_col] if inner_col else [])
-    source = df.select(*cols)
-    n_rows = source.count()
-    wanted = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
-    if source.rdd.getNumPartitions() > wanted:
-        source = source.coalesce(wanted)
-    single_partition = source.rdd.getNumPartitions() == 1
-    state = source.mapInPandas(init, STATE_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    trees: list[list[list[Tree]]] = []
-    losses: dict[int, list[float]] = {i: [] for i in range(n_models)}
-    previous = None
-
-    def unpack(pdf):
-        b = np.stack(pdf["_bins"].to_numpy()) if len(pdf) else np.zeros((0, d), dtype=np.int32)
-        margin = np.stack(pdf["_margin"].to_numpy()).reshape(len(pdf), n_models, k) if len(pdf) else \
-            np.zeros((0, n_models, k))
-        inner = None
-        if inner_col:
-            inner = np.array([[-1] * 10 if v is None else list(v) for v in pdf["_inner"].to_numpy()])
-        return b, margin, pdf["_fold"].to_numpy(), inner, pdf["_y"].to_numpy(), pdf["_id"].to_numpy()
-
-    for rnd in range(rounds):
-        live = [i for i in range(n_models) if rnd < active_rounds[i]]
-        round_trees = [[Tree() for _ in range(k)] for _ in range(n_models)]
-        open_nodes = {(m, c): [0] for m in live for c in range(k)}
-        loss_acc = {}
-        for level in range(depth):
-            level_specs = [m for m in live if level < specs[m].max_depth]
-            if not any(open_nodes.get((m, c)) for m in level_specs for c in range(k)):
-                break
-            want_loss = track_loss and level == 0
-            current = [[round_trees[m][c] for c in range(k)] for m in range(n_models)]
-            arrays = [[round_trees[m][c].arrays(depth) for c in range(k)] for m in range(n_models)]
-
-            splitter = _Split(d, n_bins, [s.gamma for s in specs], dict(open_nodes))
-
-            def hist(batches, current=current, arrays=arrays, level=level, level_specs=level_specs,
-                     want_loss=want_loss, rnd=rnd, open_nodes=dict(open_nodes),
-                     local_split=splitter if single_partition else None):
-                acc: dict[tuple, np.ndarray] = {}
-                for pdf in batches:
-                    b, margin, fold, inner, y, ids = unpack(pdf)
-                    if not len(y):
-                        continue
-                    member = _members(fold, inner, specs)
-                    p = _softmax(margin)
-                    onehot = (y[:, None] == np.arange(k)[None, :]).astype(float)
-                    for m in level_specs:
-                        rows = member[:, m] & _sampled(ids, rnd, specs[m].subsample, seed)
-                        if want_loss:
-                            tr = member[:, m]
-                            ll = -np.log(np.clip(p[tr, m, :][np.arange(tr.sum()), y[tr]], 1e-300, None)).sum()
-                            key = (m, -1, -1)
-                            acc[key] = acc.get(key, 0) + np.array([ll, float(tr.sum())])
-                        if not rows.any():
+    cells = Cells(bin_edges(df, d, bins, features) if edges is None else edges)
+    feature, width = cells.feature, len(cells.feature)
+    folder, cores = work_folder(spark, "boosting"), spark.sparkContext.defaultParallelism
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_ROWS):
+                part = batch.iloc[at:at + BLOCK_ROWS]
+                n = len(part)
+                whole = lambda c: part[c].to_numpy().astype(np.int32) if c else np.zeros(n, np.int32)
+                inner = np.stack(part[inner_col].to_numpy()).astype(np.int32) if inner_col else np.zeros((n, 1), np.int32)
+                yield pd.DataFrame([Block(part[id_col].to_numpy().astype(np.int64), whole(fold_col), inner, whole(label),
+                                          cells.bins(matrix(part[features])), np.zeros(0)).pack(0)], columns=COLUMNS)
+
+    df.select(*[c for c in (id_col, features, label, fold_col, inner_col) if c]).mapInPandas(packed, PACKED).write.parquet(f"{folder}/rows")
+    blocks = spark.read.parquet(f"{folder}/rows")
+    learning = list({(r.outer, r.inner) for r in runs})
+    counts = df.agg(*[F.count_if(learns_from(o, i, fold_col, inner_col)).alias(f"n{j}") for j, (o, i) in enumerate(learning)]).first()
+    sizes = dict(zip(learning, counts))
+    few = [m for m, r in enumerate(runs) if sizes[r.outer, r.inner] <= node_rows]
+    losses, trees, snapshots = [[] for _ in runs], [[None] * len(runs) for _ in range(max(rounds) if keep_trees else 0)], []
+    if few:
+        out = f"{folder}/heldout-few"
+        train = in_one_task(specs, runs, rounds, cells, n_classes, seed, track_loss, keep_trees)
+        (blocks.withColumn("model", F.explode(F.array(*map(F.lit, few)))).repartition(min(len(few), 32 * cores), "model")
+         .groupBy("model").applyInPandas(train, HELD_OUT + ", model int, step int, loss double, cut binary, value binary")
+         .write.parquet(out))
+        snapshots.append(out)
+        if track_loss or keep_trees:
+            for r in spark.read.parquet(out).where("model is not null").orderBy("step").collect():
+                if track_loss:
+                    losses[r["model"]].append(r["loss"])
+                if keep_trees and r["step"] < rounds[r["model"]]:
+                    trees[r["step"]][r["model"]] = Trees(*[np.frombuffer(r[c], t).reshape(n_classes, -1)
+                                                           for c, t in (("cut", np.int32), ("value", np.float64))])
+        rounds = [0 if m in few else n for m, n in enumerate(rounds)]
+    many = [m for m in range(len(runs)) if m not in few]
+    groups = [many[a:a + GROUP_MODELS] for a in range(0, len(many), GROUP_MODELS)]
+
+    def with_margins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                block = Block.unpack(row, d, n_classes)
+                yield pd.DataFrame([replace(block, margin=np.zeros((len(block.ids), len(g), n_classes))).pack(i)
+                                    for i, g in enumerate(groups)], columns=COLUMNS)
+
+    if many:
+        blocks.mapInPandas(with_margins, PACKED).repartition(max(cores, df.rdd.getNumPartitions())).write.parquet(f"{folder}/0")
+        state = spark.read.parquet(f"{folder}/0")
+
+    def step(number: int, before: list[Trees] | None, grown: list[Trees], large: set, small: set, first: bool):
+        """Moves the margins on by the trees of the round before, and sends what the open nodes need."""
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    block, group = Block.unpack(row, d, n_classes), groups[row.model]
+                    own, out = cells.of(block.bins), []
+                    if before:
+                        block.margin = block.margin + np.stack([before[m].margins(own, feature) if before[m] else np.zeros(
+                            (len(own), n_classes)) for m in group], axis=1)
+                    if first:
+                        out.append(block.pack(row.model))
+                    for place, m in enumerate(group):
+                        learns = trained_rows(block.fold, block.inner, runs[m])
+                        if first and track_loss:
+                            p = softmax(block.margin[learns, place])[np.arange(learns.sum()), block.y[learns]]
+                            loss = np.array([-np.log(np.maximum(p, 1e-300)).sum(), learns.sum()])
+                            out.append((LOSS, m, 0, 0, *[b""] * 5, loss.tobytes()))
+                        if number >= rounds[m]:
                             continue
-                        br = b[rows]
-                        flat = (np.arange(d)[None, :] * n_bins + br)
-                        for c in range(k):
-                            nodes_open = open_nodes.get((m, c))
-                            if not nodes_open:
-                                continue
-                            node = current[m][c].route(br, level, arrays[m][c])
-                            g = p[rows, m, c] - onehot[rows, c]
-                            h = np.maximum(2.0 * p[rows, m, c] * (1.0 - p[rows, m, c]), 1e-16)
-                            slot = np.full(node.max() + 1 if len(node) else 1, -1, dtype=np.int64)
-                            slot[[nd for nd in nodes_open if nd < len(slot)]] = np.arange(
-                                len([nd for nd in nodes_open if nd < len(slot)]))
-                            local = slot[node]
-                            sel = local >= 0
-                            if not sel.any():
-                                continue
-                            width = d * n_bins
-                            idx = (local[sel][:, None] * width + flat[sel]).ravel()
-                            n_open = int(local.max()) + 1
-                            gs = np.bincount(idx, weights=np.repeat(g[sel], d), minlength=n_open * width)
-                            hs = np.bincount(idx, weights=np.repeat(h[sel], d), minlength=n_open * width)
-                            opened = [nd for nd in nodes_open if nd < len(slot)]
-                            per_node = np.concatenate([gs.reshape(n_open, width), hs.reshape(n_open, width)], axis=1)
-                            for blk in range(0, len(nodes_open), NODE_BLOCK):
-                                block = np.zeros((min(NODE_BLOCK, len(nodes_open) - blk), 2 * width))
-                                for i, nd in enumerate(nodes_open[blk:blk + NODE_BLOCK]):
-                                    if nd in opened and opened.index(nd) < n_open:
-                                        block[i] = per_node[opened.index(nd)]
-                                key = (m, c, blk // NODE_BLOCK)
-                                acc[key] = acc[key] + block.ravel() if key in acc else block.ravel()
-                if acc and local_split is not None:
-                    # One partition holds every row: its partial sums are the totals.
-                    yield pd.concat([local_split.run(encode({k: v}, 3)) for k, v in acc.items()], ignore_index=True)
-                elif acc:
-                    yield encode(acc, 3)
-
-            if single_partition:
-                decided = state.mapInPandas(hist, _Split.SCHEMA).collect()
+                        use = np.flatnonzero(learns & sampled(block.ids, number, runs[m].subsample, seed))
+                        margin = block.margin[use, place]
+                        send = lambda c, node, rows: (ROWS, m, c, node, b"", b"", b"", block.y[use[rows]].tobytes(),
+                                                      block.bins[use[rows]].tobytes(), margin[rows].tobytes())
+                        ends, (g, h) = grown[m].leaves(own[use], feature), gradients(margin, block.y[use])
+                        for c in range(n_classes):
+                            for node in np.unique(ends[c]).tolist():
+                                rows = np.flatnonzero(ends[c] == node)
+                                if (m, c, node) in small:
+                                    out.append(send(c, node, rows))
+                                elif (m, c, node) in large:
+                                    hist = histograms(own[use], rows, np.zeros(len(rows), np.int64),
+                                                      (g[rows, c], h[rows, c], np.ones(len(rows))), 1, width)
+                                    out.append((SUMS, m, c, node, *[b""] * 5, hist.tobytes()))
+                    yield pd.DataFrame(out, columns=COLUMNS)
+
+        return run
+
+    def decide(sent: pd.DataFrame) -> pd.DataFrame:
+        """Finishes a node from its rows, or splits it by the sum of its histograms."""
+        kind, m, c, node = (int(sent[k].iloc[0]) for k in ("kind", "model", "class", "node"))
+        spec = runs[m]
+        if kind == ROWS:
+            y = np.frombuffer(b"".join(sent["y"]), np.int32)
+            g, h = gradients(np.frombuffer(b"".join(sent["margin"]), np.float64).reshape(-1, n_classes), y)
+            g, h = g[:, [c]], h[:, [c]]
+            own = cells.of(np.frombuffer(b"".join(sent["bins"]), np.uint8).reshape(-1, d))
+            level = int(np.log2(node + 1))
+            trees = finish(own, feature, g, h, spec.max_depth - level, spec.gamma)
+            found = trees.cut.astype(np.int32).tobytes(), (trees.value * spec.learning_rate).tobytes()
+        else:
+            total = np.sum([np.frombuffer(b, np.float64) for b in sent["margin"]], axis=0)
+            if kind == LOSS:
+                found = b"", total.tobytes()
             else:
-                parts = state.mapInPandas(hist, "k0 int, k1 int, k2 int, payload binary")
-                decided = parts.groupBy("k0", "k1", "k2").applyInPandas(_reducer(splitter), _Split.SCHEMA).collect()
-            if previous is not None:
-                previous.unpersist()
-                previous = None
-            loss_rows = [r for r in decided if r["k1"] == -1]
-            for r in loss_rows:
-                loss_acc[r["k0"]] = r["g"] / max(r["h"], 1.0)
-            decided = [r for r in decided if r["k1"] >= 0]
-            next_open: dict[tuple, list] = {}
+                hist = total.reshape(3, 1, width)
+                cut = best_cuts(hist[:2], feature, spec.gamma)
+                own = feature == feature[cut[0]]
+                left = hist[:, 0, own & (np.arange(width) <= cut[0])].sum(axis=1)
+                found = cut.astype(np.int32).tobytes(), np.stack([left, hist[:, 0, own].sum(axis=1) - left]).tobytes()
+        return pd.DataFrame([(kind, m, c, node, *found)], columns=["kind", "model", "class", "node", "cut", "value"])
+
+    last = before = None
+    for number in range(max(rounds) + track_loss if many else 0):
+        live = [m for m in many if number < rounds[m]]
+        grown = [Trees.empty(n_classes, r.max_depth) if number < rounds[m] else None for m, r in enumerate(runs)]
+        small, large = set(), {(m, c, 0) for m in live for c in range(n_classes)}
+        first = True
+        while first or small or large:
+            sent = state.mapInPandas(step(number, before if first else None, grown, large, small, first), PACKED)
+            if first:
+                sent = sent.persist(StorageLevel.MEMORY_AND_DISK)
+            open_nodes = sent.where(F.col("kind") != STATE).repartition(min(4 * cores, len(small) + len(large) + 1), "model", "class", "node")
+            decided = open_nodes.groupBy("kind", "model", "class", "node").applyInPandas(
+                decide, "kind int, model int, class int, node int, cut binary, value binary").collect()
+            if first:
+                if last is not None:
+                    last.unpersist()
+                last, state, first = sent, sent.where(F.col("kind") == STATE), False
+                if number % WRITE_EVERY == WRITE_EVERY - 1:
+                    state.write.parquet(f"{folder}/{number + 1}")
+                    last.unpersist()
+                    last, state = None, spark.read.parquet(f"{folder}/{number + 1}")
+            small, large = set(), set()
             for r in decided:
-                m, c, nd = r["k0"], r["k1"], r["k2"]
-                tree = round_trees[m][c]
-                lr = rates[m]
-                if r["feature"] >= 0 and level + 1 <= specs[m].max_depth:
-                    tree.feature[nd] = r["feature"]
-                    tree.threshold[nd] = r["threshold"]
-                    gl, hl = r["gl"], r["hl"]
-                    gr, hr = r["g"] - gl, r["h"] - hl
-                    tree.value[2 * nd + 1] = -lr * gl / (hl + LAMBDA)
-                    tree.value[2 * nd + 2] = -lr * gr / (hr + LAMBDA)
-                    if level + 1 < specs[m].max_depth:
-                        next_open.setdefault((m, c), []).extend([2 * nd + 1, 2 * nd + 2])
-                else:
-                    tree.value[nd] = -lr * r["g"] / (r["h"] + LAMBDA)
-            open_nodes = next_open
-        for m, v in loss_acc.items():
-            losses[m].append(v)
-        trees.append(round_trees)
-        if previous is not None:
-            previous.unpersist()
-        previous = state
-        state = _advance(state, round_trees, live, n_models, k, depth, rnd, CHECKPOINT_EVERY)
-    if previous is not None:
-        state.count()
-        previous.unpersist()
-    result = BoostResult(specs, edges, trees, depth, losses, state)
-    if track_loss:
-        for m, v in _final_loss(state, specs, n_models, k, inner_col is not None).items():
-            losses[m].append(v)
-    return result
-
-
-def _sum_small(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(b, dtype=np.float64) for b in pdf["payload"])
-    return pd.DataFrame({"k0": [int(pdf["k0"].iloc[0])], "payload": [np.asarray(total).tobytes()]})
-
-
-def _advance(state: DataFrame, round_trees, live, n_models: int, k: int, depth: int, rnd: int,
-             every: int) -> DataFrame:
-    """Add the round's leaf values to every row's margins; persist, and checkpoint periodically."""
-    def update(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            b = np.stack(pdf["_bins"].to_numpy())
-            margin = np.stack(pdf["_margin"].to_numpy()).reshape(len(pdf), n_models, k)
-            for m in live:
-                for c in range(k):
-                    margin[:, m, c] += round_trees[m][c].predict(b, depth)
-            out = pdf.copy()
-            out["_margin"] = list(margin.reshape(len(pdf), n_models * k))
-            yield out
-
-    new = state.mapInPandas(update, STATE_SCHEMA)
-    if (rnd + 1) % every == 0:
-        return new.checkpoint(eager=True)
-    # Materialised by the next pass; the caller releases the previous table after that pass.
-    return new.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _final_loss(state: DataFrame, specs, n_models: int, k: int, has_inner: bool) -> dict[int, float]:
-    def run(batches):
-        acc = {}
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            margin = np.stack(pdf["_margin"].to_numpy()).reshape(len(pdf), n_models, k)
-            inner = None
-            if has_inner:
-                inner = np.array([[-1] * 10 if v is None else list(v) for v in pdf["_inner"].to_numpy()])
-            member = _members(pdf["_fold"].to_numpy(), inner, specs)
-            y = pdf["_y"].to_numpy()
-            p = _softmax(margin)
-            for m in range(n_models):
-                tr = member[:, m]
-                ll = -np.log(np.clip(p[tr, m, :][np.arange(tr.sum()), y[tr]], 1e-300, None)).sum()
-                acc[(m,)] = acc.get((m,), 0) + np.array([ll, float(tr.sum())])
-        if acc:
-            yield encode(acc, 1)
-
-    rows = state.mapInPandas(run, "k0 int, payload binary").groupBy("k0").applyInPandas(
-        _sum_small, "k0 int, payload binary").collect()
-    out = {}
-    for r in rows:
-        tot = np.frombuffer(r["payload"], dtype=np.float64)
-        out[r["k0"]] = tot[0] / max(tot[1], 1.0)
-    return out
-
-
-def margins_frame(result: BoostResult, n_classes: int, model_of_row: str = "fold") -> DataFrame:
-    """Per row: the probability of the model chosen for it (its held-out model by default)."""
-    specs, k = result.specs, n_classes
-    index = {s.outer: i for i, s in enumerate(specs) if s.inner == 0}
-    m_all = len(specs)
-
-    def run(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            margin = np.stack(pdf["_margin"].to_numpy()).reshape(len(pdf), m_all, k)
-            pick = np.array([index.get(int(f), index.get(0, 0)) for f in pdf["_fold"].to_numpy()]) \
-                if model_of_row == "fold" else np.full(len(pdf), index.get(0, 0))
-            p = _softmax(margin[np.arange(len(pdf)), pick, :])
-            yield pd.DataFrame({"_id": pdf["_id"], "_fold": pdf["_fold"], "_y": pdf["_y"], "probability": list(p)})
-
-    out = result.state.mapInPandas(run, "_id long, _fold int, _y int, probability array<double>")
-    return out.withColumn("predicted", array_argmax(F.col("probability")))
-
-
-def heldout_frame(result: BoostResult, n_classes: int) -> DataFrame:
-    """Every (model, row) pair where the model did not learn from the row, with its probability.
-
-    A model (o, i > 0) holds out the training rows of o in inner fold i; a model (o, 0) holds out
-    outer fold o. Columns: outer, inner, candidate, _id, _fold, _y, probability, predicted.
-    """
-    specs, k = result.specs, n_classes
-    m_all = len(specs)
-    outer = np.array([s.outer for s in specs])
-    inner_id = np.array([s.inner for s in specs])
-    cand = np.array([s.candidate for s in specs])
-
-    def run(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            n = len(pdf)
-            margin = np.stack(pdf["_margin"].to_numpy()).reshape(n, m_all, k)
-            fold = pdf["_fold"].to_numpy()
-            inner = np.array([[-1] * 10 if v is None else list(v) for v in pdf["_inner"].to_numpy()])
-            for m in range(m_all):
-                o, i = outer[m], inner_id[m]
-                if i == 0:
-                    held = fold == o
+                cut, value = np.frombuffer(r["cut"], np.int32), np.frombuffer(r["value"], np.float64)
+                m, c, node = r["model"], r["class"], r["node"]
+                if r["kind"] == LOSS:
+                    losses[m].append(value[0] / max(value[1], 1.0))
+                elif r["kind"] == ROWS:
+                    graft(grown[m], c, node, cut, value)
+                elif cut[0] >= 0:
+                    grown[m].cut[c, node] = cut[0]
+                    for child, (g, h, n) in zip((2 * node + 1, 2 * node + 2), value.reshape(2, 3)):
+                        grown[m].value[c, child] = -runs[m].learning_rate * g / (h + LAMBDA)
+                        if child < grown[m].cut.shape[1] // 2:
+                            (small if n <= node_rows else large).add((m, c, child))
                 else:
-                    held = (fold != o) & (inner[:, o - 1] == i)
-                if not held.any():
-                    continue
-                p = _softmax(margin[held, m, :])
-                yield pd.DataFrame({"outer": np.full(held.sum(), o, dtype=np.int32),
-                                    "inner": np.full(held.sum(), i, dtype=np.int32),
-                                    "candidate": np.full(held.sum(), cand[m], dtype=np.int32),
-                                    "_id": pdf["_id"].to_numpy()[held], "_fold": fold[held],
-                                    "_y": pdf["_y"].to_numpy()[held], "probability": list(p)})
+                    # A root that isn't worth a split is a leaf.
+                    g, h, _ = value.reshape(2, 3).sum(axis=0)
+                    grown[m].value[c, node] = -runs[m].learning_rate * g / (h + LAMBDA)
+        if number < max(rounds):
+            before = grown
+            if keep_trees:
+                trees[number] = [own or other for own, other in zip(grown, trees[number])]
+        due = [s for s in specs if s.n_estimators == number + 1 and runs.index(run_of(s)) in many]
+        if due:
+            out = f"{folder}/heldout-{number + 1}"
+            predictions(state, grown, due, runs, groups, cells, n_classes).write.parquet(out)
+            snapshots.append(out)
+    if last is not None:
+        last.unpersist()
+    heldout = spark.read.schema(HELD_OUT).parquet(*snapshots).where("id is not null").withColumn("predicted", array_argmax(F.col("probability")))
+    return BoostResult(specs, cells, runs, trees, losses, heldout.select(
+        "outer", "inner", "candidate", F.col("id").alias(id_col), "fold", F.col("y").alias(label), "probability", "predicted"))
+
+
+def graft(trees: Trees, c: int, node: int, cut: np.ndarray, value: np.ndarray) -> None:
+    """Put a finished subtree in the place of a node of a class's tree."""
+    own = np.arange(len(cut))
+    level = np.floor(np.log2(own + 1)).astype(np.int64)
+    place = ((node + 1) << level) - 1 + own - ((1 << level) - 1)
+    trees.cut[c, place], trees.value[c, place] = cut, value
+
+
+def held_out_rows(block: Block, spec: BoostSpec) -> np.ndarray:
+    """Which rows a model is judged on: its outer fold, or its inner fold of the others."""
+    return (block.fold != spec.outer) & (block.inner[:, spec.outer - 1] == spec.inner) if spec.inner else block.fold == spec.outer
+
+
+def judged(block: Block, spec: BoostSpec, held: np.ndarray, margin: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"outer": spec.outer, "inner": spec.inner, "candidate": spec.candidate, "id": block.ids[held],
+                         "fold": block.fold[held], "y": block.y[held], "probability": list(softmax(margin))})
+
+
+def in_one_task(specs: list[BoostSpec], runs: list[BoostSpec], rounds: list[int], cells: Cells, n_classes: int, seed: int,
+                track_loss: bool, keep_trees: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Trains a model whose rows are few: all rounds, with its predictions after each number of rounds that is wanted."""
+    def train(sent: pd.DataFrame) -> pd.DataFrame:
+        m, d = int(sent["model"].iloc[0]), len(cells.edges)
+        parts = [Block.unpack(row, d, n_classes) for row in sent.itertuples(index=False)]
+        block = Block(*[np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Block)[:-1]], np.zeros(0))
+        spec, out = runs[m], []
+        block = block.where(trained_rows(block.fold, block.inner, spec) | held_out_rows(block, spec))
+        own, margin = cells.of(block.bins), np.zeros((len(block.ids), n_classes))
+        learns = trained_rows(block.fold, block.inner, spec)
+        for number in range(rounds[m] + 1):
+            grown = b"", b""
+            if track_loss:
+                p = softmax(margin[learns])[np.arange(learns.sum()), block.y[learns]]
+                loss = float(-np.log(np.maximum(p, 1e-300)).mean())
+            if number < rounds[m]:
+                use = np.flatnonzero(learns & sampled(block.ids, number, spec.subsample, seed))
+                trees = finish(own[use], cells.feature, *gradients(margin[use], block.y[use]), spec.max_depth, spec.gamma)
+                trees.value *= spec.learning_rate
+                margin += trees.margins(own, cells.feature)
+                grown = trees.cut.tobytes(), trees.value.tobytes()
+                for s in specs:
+                    if s.n_estimators == number + 1 and run_of(s) == spec:
+                        held = held_out_rows(block, s)
+                        out.append(judged(block, s, held, margin[held]))
+            if track_loss or keep_trees:
+                out.append(pd.DataFrame({"model": [m], "step": [number], "loss": [loss if track_loss else None],
+                                         "cut": [grown[0]], "value": [grown[1]]}))
+        found = pd.concat([o for o in out if len(o)] or out).reindex(columns=RESULT_COLUMNS).astype(object)
+        return found.where(found.notna(), None)
+
+    return train
+
+
+def predictions(state: DataFrame, grown: list[Trees], specs: list[BoostSpec], runs: list[BoostSpec], groups: list[list[int]],
+                cells: Cells, n_classes: int) -> DataFrame:
+    """Probabilities of each model on the rows it didn't learn from, after the last round's trees."""
+    d = len(cells.edges)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                block, group = Block.unpack(row, d, n_classes), groups[row.model]
+                own = cells.of(block.bins)
+                for s in specs:
+                    m = runs.index(run_of(s))
+                    if m not in group:
+                        continue
+                    held = held_out_rows(block, s)
+                    yield judged(block, s, held, block.margin[held, group.index(m)] + grown[m].margins(own[held], cells.feature))
 
-    out = result.state.mapInPandas(run, "outer int, inner int, candidate int, _id long, _fold int, _y int, "
-                                        "probability array<double>")
-    return out.withColumn("predicted", array_argmax(F.col("probability"))).withColumn("class_code", F.col("_y"))
+    return state.mapInPandas(run, HELD_OUT)
 
 
 @dataclass
 class BoostingModel:
-    """A fitted single model, applied to new rows inside tasks."""
+    """A fitted model, applied to new rows inside tasks."""
 
-    edges: list
-    trees: list  # per round, per class
-    depth: int
-    n_classes: int
+    cells: Cells
+    trees: list[Trees]
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
-        edges, trees, depth, k = self.edges, self.trees, self.depth, self.n_classes
-        schema = T.StructType(df.schema.fields + [T.StructField("probability", T.ArrayType(T.DoubleType()))])
-
-        def run(batches):
-            for pdf in batches:
-                if not len(pdf):
-                    continue
-                b = _bins(matrix(pdf[features]), edges)
-                margin = np.zeros((len(pdf), k))
-                for rt in trees:
-                    for c in range(k):
-                        margin[:, c] += rt[c].predict(b, depth)
-                out = pdf.copy()
-                out["probability"] = list(_softmax(margin))
-                yield out
-
-        return df.mapInPandas(run, schema).withColumn("predicted", array_argmax(F.col("probability")))
-
-
-def fit_boosting(train: DataFrame, n_classes: int, n_estimators: int = 100, learning_rate: float = 0.3,
-                 max_depth: int = 6, gamma: float = 0.0, subsample: float = 1.0, bins: int = BINS) -> BoostingModel:
+        cells, trees = self.cells, self.trees
+
+        @F.pandas_udf("array<double>")
+        def probability(rows: pd.Series) -> pd.Series:
+            if rows.empty:
+                return pd.Series([], dtype=object)
+            own = cells.of(cells.bins(np.stack(rows.to_numpy())))
+            return pd.Series(list(softmax(sum(t.margins(own, cells.feature) for t in trees))))
+
+        return df.withColumn("probability", probability(features)).withColumn("predicted", array_argmax(F.col("probability")))
+
+
+def fit_boosting(train: DataFrame, n_classes: int, n_estimators: int = 100, learning_rate: float = 0.3, max_depth: int = 6,
+                 gamma: float = 0.0, subsample: float = 1.0, bins: int = BINS) -> BoostingModel:
     spec = BoostSpec(0, 0, 0, int(n_estimators), float(learning_rate), int(max_depth), float(gamma), float(subsample))
-    res = boost(train, [spec], n_classes, fold_col=None, bins=bins)
-    res.state.unpersist()
-    return BoostingModel(res.edges, [r[0] for r in res.trees], res.depth, n_classes)
+    return boost(train, [spec], n_classes, fold_col=None, bins=bins, keep_trees=True).model(spec)
 
 
 def loss_curve(result: BoostResult, model: int = 0) -> list[tuple[int, float]]:

@@ -3,7 +3,7 @@
 Every outer fold o tunes on its training rows, dealt into inner folds, and is scored by the
 candidate that won there, refitted on all of o's training rows. Logistic regression and
 boosting fit every (outer fold, inner fold, candidate) model in the same passes over the rows;
-the tree and the forest grow once per criterion and leaf size, several growths at a time. Gaussian naive
+the tree and the forest grow once per criterion and leaf size, all folds in one job. Gaussian naive
 Bayes has no grid and fits all folds from one aggregation.
 """
 
@@ -13,9 +13,11 @@ import traceback
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.errors import IllegalArgumentException, PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +30,13 @@ from foldwise.operators.folds import INNER_FOLDS, OUTER_FOLDS, SEED, inner_folds
 from foldwise.operators.grids import DEFAULTS, GRIDS, as_text, candidates
 from foldwise.operators.logistic import Problem, fit_many
 from foldwise.operators.metrics import weighted_metrics
-from foldwise.operators.trees import score_cuts, shared_growths
+from foldwise.operators.trees import TASK_ROWS, score_cuts, shared_growths, side_by_side
+from foldwise.session import work_folder
 
+#: What a fit itself raises, in a task or on the driver. Anything else, such as a lost executor, stops the job.
+FIT_ERRORS = (ValueError, ArithmeticError, TypeError, KeyError, np.linalg.LinAlgError, PythonException, IllegalArgumentException)
+
+TUNED = "Tuned"
 NO_SEARCH = "No GridSearch"
 DEFAULT_FAILED = "Default Fit Failed"
 SEARCH_FAILED = "GridSearch Failed, Default Used"
@@ -113,203 +120,138 @@ def nested_cv(rows: DataFrame, data: str, classifier: str, n_classes: int, grid:
     """
     grid = GRIDS.get(classifier, {}) if grid is None else grid
     defaults = DEFAULTS.get(classifier, {}) if defaults is None else defaults
-    cands = candidates(grid)
-    d = len(rows.select("features").first()["features"])
+    cands, folds = candidates(grid), list(range(1, k_outer + 1))
     owned = not rows.is_cached
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if classifier == "Naive Bayes":
-            preds, search, chosen, statuses = _nb_path(rows, n_classes, k_outer)
-        elif classifier == "Logistic Regression" and cands:
-            preds, search, chosen, statuses = _linear_path(rows, cands, n_classes, d, k_outer, k_inner)
-        elif classifier == "XGBoost" and cands:
-            preds, search, chosen, statuses = _boost_path(rows, cands, n_classes, k_outer, k_inner)
-        else:
-            preds, search, chosen, statuses = _generic_path(rows, classifier, cands, defaults, n_classes, d,
-                                                            k_outer, k_inner)
-        preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
+        f1, error = {}, None
+        if len(cands) > 1:
+            try:
+                f1 = search_scores(rows, classifier, cands, n_classes, folds, range(1, k_inner + 1))
+            except FIT_ERRORS:  # the default parameters are used instead
+                error = traceback.format_exc(limit=2)
+        search, attempts = [], {}
+        for o in folds:
+            per_cand = {c: [v for (oo, cc, _), v in f1.items() if (oo, cc) == (o, c)] for c in range(len(cands))}
+            best, table = _choose({c: v for c, v in per_cand.items() if v}, len(cands))
+            tuned = bool(cands) and (len(cands) == 1 or any(per_cand.values()))
+            search += [(o, c + 1, as_text(cands[c]), mean, tuned and c == best) for c, mean in table if cands]
+            attempts[o] = ([(cands[best], TUNED)] if tuned else []) + [(defaults, SEARCH_FAILED if cands else NO_SEARCH)]
+        out = work_folder(rows.sparkSession, "held-out")
+        chosen, failures = _refit(rows, classifier, attempts, n_classes, out, ALL_FAILED if cands else DEFAULT_FAILED, error)
+        preds = rows.sparkSession.read.parquet(*[f"{out}/{part}" for part in sorted({p for p, _ in chosen.values()})])
         metrics = weighted_metrics(preds, ["fold"], actual="class_code", predicted="predicted")
-        spark = rows.sparkSession
-        params = spark.createDataFrame(
-            [(o, chosen[o]) for o in chosen], "fold int, best_params map<string,string>")
-        scores = metrics.join(params, "fold").select(
-            F.lit(data).alias("data"), F.lit(classifier).alias("classifier"), "fold", "accuracy", "precision",
-            "recall", "f1", "best_params")
-        out_preds = preds.select(F.lit(data).alias("data"), F.lit(classifier).alias("classifier"), "fold",
-                                 "scan_id", "class_code", "probability", "predicted")
-        failures = [(o, s, e) for o, (s, e) in statuses.items() if e]
-        return NestedResult(scores, out_preds, search, failures)
+        params = rows.sparkSession.createDataFrame([(o, shown) for o, (_, shown) in chosen.items()],
+                                                   "fold int, best_params map<string,string>")
+        named = [F.lit(data).alias("data"), F.lit(classifier).alias("classifier"), "fold"]
+        return NestedResult(metrics.join(F.broadcast(params), "fold").select(*named, "accuracy", "precision", "recall", "f1", "best_params"),
+                            preds.select(*named, "scan_id", "class_code", "probability", "predicted"), search, failures)
     finally:
         if owned:
             rows.unpersist()
 
 
-def _nb_path(rows, n_classes, k_outer):
-    folds = list(range(1, k_outer + 1))
-    preds = nb.score(rows, nb.fit_per_fold(rows, folds), n_classes, model_col="fold").drop("jll")
-    chosen = {o: {"status": NO_SEARCH} for o in folds}
-    return preds, [], chosen, {o: (NO_SEARCH, None) for o in folds}
-
-
-def _linear_path(rows, cands, n_classes, d, k_outer, k_inner):
-    inner_range = range(0, k_inner + 1) if len(cands) > 1 else [0]
-    problems = [Problem(o, i, c, float(p["C"]), str(p["penalty"]))
-                for o in range(1, k_outer + 1) for i in inner_range for c, p in enumerate(cands)]
-    weights = fit_many(rows.select("features", "class_code", "fold", "inner"), problems, n_classes, d)
-    wmap = {_inner_key(p.outer, p.inner, p.candidate): w for p, w in weights.items()}
-    # Inner held-out rows: each outer training row is scored by every candidate of its inner fold.
-    inner_rows = rows.select("scan_id", "features", "class_code", "fold", "inner",
-                             F.explode(F.sequence(F.lit(1), F.lit(k_outer))).alias("o")) \
-        .where(F.col("fold") != F.col("o")) \
-        .withColumn("i", F.element_at("inner", F.col("o"))) \
-        .withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(len(cands) - 1))))
-    f1 = _inner_f1(score_linear(inner_rows, wmap, F.concat_ws(":", "o", "i", "c")), ["o", "c", "i"]) \
-        if len(cands) > 1 else {}
-    return _finish(rows, cands, f1, k_outer, lambda chosen: score_linear(
-        rows, wmap, F.concat_ws(":", F.col("fold"), F.lit(0), _chosen_expr(chosen))))
-
-
-def _chosen_expr(chosen: dict[int, int]) -> F.Column:
-    mapping = F.create_map(*[x for o, c in chosen.items() for x in (F.lit(o), F.lit(c))])
-    return F.element_at(mapping, F.col("fold"))
-
-
-def _finish(rows, cands, f1, k_outer, outer_scorer):
-    search, chosen_idx = [], {}
-    for o in range(1, k_outer + 1):
-        per_cand = {}
-        for (oo, c, i), v in f1.items():
-            if oo == o:
-                per_cand.setdefault(c, []).append(v)
-        best, table = _choose(per_cand, len(cands))
-        chosen_idx[o] = best
-        for c, mean in table:
-            search.append((o, c + 1, as_text(cands[c]), mean, c == best))
-    preds = outer_scorer(chosen_idx)
-    chosen = {o: as_text(cands[c]) for o, c in chosen_idx.items()}
-    return preds, search, chosen, {o: ("Tuned", None) for o in chosen}
-
-
-def _boost_path(rows, cands, n_classes, k_outer, k_inner):
-    specs = []
-    for o in range(1, k_outer + 1):
-        for i in (range(0, k_inner + 1) if len(cands) > 1 else [0]):
-            for c, p in enumerate(cands):
-                specs.append(gb.BoostSpec(o, i, c, int(p["n_estimators"]), float(p["learning_rate"]),
-                                          int(p["max_depth"]), float(p["gamma"]), float(p["subsample"])))
-    res = gb.boost(rows, specs, n_classes, fold_col="fold", inner_col="inner")
-    held = gb.heldout_frame(res, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
-    inner_preds = held.where(F.col("inner") > 0).withColumnRenamed("outer", "o") \
-        .withColumnRenamed("candidate", "c").withColumnRenamed("inner", "i")
-    f1 = _inner_f1(inner_preds, ["o", "c", "i"]) if len(cands) > 1 else {}
-
-    def outer_scorer(chosen):
-        pick = F.element_at(F.create_map(*[x for o, c in chosen.items() for x in (F.lit(o), F.lit(c))]),
-                            F.col("outer"))
-        return held.where((F.col("inner") == 0) & (F.col("candidate") == pick)).select(
-            F.col("_id").alias("scan_id"), F.col("_fold").alias("fold"), F.col("_y").alias("class_code"),
-            "probability", "predicted")
-
-    return _finish(rows, cands, f1, k_outer, outer_scorer)
-
-
-def _generic_path(rows, classifier, cands, defaults, n_classes, d, k_outer, k_inner):
-    """One growth per (outer, inner, criterion and leaf size), run concurrently; then refits of the winners."""
-    # A single candidate always wins its search, so only the refits are needed.
-    tasks = [(o, i, group) for o in range(1, k_outer + 1) for i in range(1, k_inner + 1)
-             for group in shared_growths(cands)] if len(cands) > 1 else []
-
-    def inner_task(t):
-        o, i, group = t
-        inner_of = F.element_at("inner", F.lit(o))
-        train = rows.where((F.col("fold") != o) & (inner_of != i))
-        test = rows.where((F.col("fold") != o) & (inner_of == i))
-        scores = score_cuts(train, test, [cands[c] for c in group], n_classes)
-        return {(o, c, i): score for c, score in zip(group, scores)}
-
-    statuses, f1 = {}, {}
-    failed_outer = set()
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        futures = [(t[0], pool.submit(inner_task, t)) for t in tasks]
-        for o, fut in futures:
-            try:
-                f1 |= fut.result()
-            except Exception:  # a failed search falls back to the default parameters
-                failed_outer.add(o)
-                statuses[o] = traceback.format_exc(limit=2)
-
-    chosen_idx, search = {}, []
-    for o in range(1, k_outer + 1):
-        if not cands:
-            continue
-        per_cand = {}
-        for (oo, c, i), v in f1.items():
-            if oo == o:
-                per_cand.setdefault(c, []).append(v)
-        best, table = _choose(per_cand, len(cands))
-        chosen_idx[o] = best
-        for c, mean in table:
-            search.append((o, c + 1, as_text(cands[c]), mean, c == best))
-
-    def outer_task(o):
-        train, test = rows.where(F.col("fold") != o), rows.where(F.col("fold") == o)
-        attempts = [(cands[chosen_idx[o]], "Tuned")] if cands and o not in failed_outer else []
-        error = statuses.get(o)
-        for params, status in attempts + [(defaults, SEARCH_FAILED if cands else NO_SEARCH)]:
+def _refit(rows: DataFrame, classifier: str, attempts: dict[int, list], n_classes: int, out: str, lost: str,
+           error: str | None) -> tuple[dict, list]:
+    """Fit each outer fold's first attempt that works, and write the predictions of its test rows.
+
+    All folds are fitted together. Only if that fails, each goes through its own attempts, and a fold without any is left out.
+    Returns {fold: (part of out, shown parameters)} and the failures (fold, status, error).
+    """
+    shown = lambda params, status: as_text(params) if status == TUNED else {"status": status}
+    try:
+        fit_folds(rows, classifier, {o: a[0][0] for o, a in attempts.items()}, n_classes).write.parquet(f"{out}/all")
+        return {o: ("all", shown(*a[0])) for o, a in attempts.items()}, [(o, a[0][1], error) for o, a in attempts.items() if error]
+    except FIT_ERRORS:
+        pass
+    chosen, failures = {}, []
+    for o, options in attempts.items():
+        told = error or ""
+        for number, (params, status) in enumerate(options):
             try:
-                model = fit_classifier(classifier, train, n_classes, d, params)
-                out = model.transform(test).select("scan_id", "fold", "class_code", "probability", "predicted")
-                return o, out, as_text(params) if status == "Tuned" else {"status": status}, (status, error)
-            except Exception:  # the next attempt uses the default parameters
-                error = (error or "") + traceback.format_exc(limit=2)
-        status = ALL_FAILED if cands else DEFAULT_FAILED
-        return o, None, {"status": status}, (status, error)
+                fit_folds(rows, classifier, {o: params}, n_classes).write.parquet(f"{out}/{o}-{number}")
+            except FIT_ERRORS:
+                told += traceback.format_exc(limit=2)
+                continue
+            chosen[o] = f"{o}-{number}", shown(params, status)
+            break
+        if told:
+            failures.append((o, status if o in chosen else lost, told))
+    if not chosen:
+        raise NoFoldFitted(f"every fold of {classifier} failed: {failures[0][2]}")
+    return chosen, failures
+
+
+def search_scores(rows: DataFrame, classifier: str, cands: list[dict], n_classes: int, folds: Sequence[int],
+                  inner: Sequence[int]) -> dict[tuple[int, int, int], float]:
+    """{(outer fold, candidate, inner fold): weighted F1 on the inner fold}; candidates that can't be fitted are missing."""
+    if classifier == "Logistic Regression":
+        d = len(rows.select("features").first()["features"])
+        problems = [Problem(o, i, c, float(p["C"]), str(p["penalty"])) for o in folds for i in inner for c, p in enumerate(cands)]
+        weights = fit_many(rows.select("features", "class_code", "fold", "inner"), problems, n_classes, d)
+        wmap = {_inner_key(p.outer, p.inner, p.candidate): w for p, w in weights.items()}
+        # Each outer training row is scored by every candidate of its inner fold.
+        held = rows.select("scan_id", "features", "class_code", "fold", "inner", F.explode(F.array(*map(F.lit, folds))).alias("o")) \
+            .where(F.col("fold") != F.col("o")).withColumn("i", F.element_at("inner", F.col("o"))) \
+            .withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(len(cands) - 1))))
+        return _inner_f1(score_linear(held, wmap, F.concat_ws(":", "o", "i", "c")), ["o", "c", "i"])
+    if classifier == "XGBoost":
+        specs = [boost_spec(o, i, c, p) for o in folds for i in inner for c, p in enumerate(cands)]
+        held = gb.boost(rows, specs, n_classes, inner_col="inner").heldout
+        return _inner_f1(held.select(F.col("outer").alias("o"), F.col("candidate").alias("c"), F.col("inner").alias("i"),
+                                     "class_code", "predicted"), ["o", "c", "i"])
+    tasks = [(o, i, group) for o in folds for i in inner for group in shared_growths(cands)]
+    if rows.count() <= TASK_ROWS:
+        return {(r["outer"], r["candidate"], r["inner"]): r["f1"] for r in side_by_side(rows, tasks, cands, n_classes).collect()}
+
+    def one(task):
+        o, i, group = task
+        own = F.element_at("inner", F.lit(o))
+        train, test = rows.where((F.col("fold") != o) & (own != i)), rows.where((F.col("fold") != o) & (own == i))
+        return {(o, c, i): score for c, score in zip(group, score_cuts(train, test, [cands[c] for c in group], n_classes))}
 
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = list(pool.map(outer_task, range(1, k_outer + 1)))
-    frames = [r[1] for r in results if r[1] is not None]
-    if not frames:
-        raise NoFoldFitted(f"every fold of {classifier} failed: {results[0][3][1]}")
-    preds = frames[0]
-    for fr in frames[1:]:
-        preds = preds.unionByName(fr)
-    chosen = {o: shown for o, fr, shown, _ in results if fr is not None}
-    return preds, search, chosen, {o: st for o, _, _, st in results}
+        return {key: score for found in pool.map(one, tasks) for key, score in found.items()}
 
 
-# ---------------------------------------------------------------- out-of-fold predictions
+def boost_spec(outer: int, inner: int, candidate: int, params: dict) -> gb.BoostSpec:
+    kinds = {"n_estimators": int, "learning_rate": float, "max_depth": int, "gamma": float, "subsample": float}
+    return gb.BoostSpec(outer, inner, candidate, **{k: kinds[k](v) for k, v in params.items()})
 
-def out_of_fold(rows: DataFrame, classifier: str, n_classes: int, params: dict | None = None,
-                k_outer: int = OUTER_FOLDS) -> DataFrame:
-    """Each fold predicted by the classifier fitted with ``params`` on the other folds."""
-    params = DEFAULTS.get(classifier, {}) if params is None else params
-    folds = list(range(1, k_outer + 1))
+
+def fit_folds(rows: DataFrame, classifier: str, params: dict[int, dict], n_classes: int) -> DataFrame:
+    """Predictions of each outer fold in params by the classifier fitted with its parameters on the other folds."""
+    folds, columns = list(params), ["scan_id", "fold", "class_code", "probability", "predicted"]
+    tested = rows.where(F.col("fold").isin(folds))
     d = len(rows.select("features").first()["features"])
     if classifier == "Naive Bayes":
-        return nb.score(rows, nb.fit_per_fold(rows, folds), n_classes, model_col="fold").drop("jll")
+        return nb.score(tested, nb.fit_per_fold(rows, folds), n_classes, model_col="fold").select(*columns)
     if classifier == "Logistic Regression":
-        problems = [Problem(o, 0, 0, float(params.get("C", 1.0)), str(params.get("penalty", "l2"))) for o in folds]
+        problems = [Problem(o, 0, 0, float(p.get("C", 1.0)), str(p.get("penalty", "l2"))) for o, p in params.items()]
         w = fit_many(rows.select("features", "class_code", "fold"), problems, n_classes, d)
-        return score_linear(rows, {str(p.outer): v for p, v in w.items()}, F.col("fold").cast("string"))
+        return score_linear(tested, {str(p.outer): v for p, v in w.items()}, F.col("fold").cast("string")).select(*columns)
     if classifier == "XGBoost":
-        specs = [gb.BoostSpec(o, 0, 0, int(params.get("n_estimators", 100)), float(params.get("learning_rate", 0.3)),
-                              int(params.get("max_depth", 6)), float(params.get("gamma", 0.0)),
-                              float(params.get("subsample", 1.0))) for o in folds]
-        res = gb.boost(rows, specs, n_classes)
-        return gb.margins_frame(res, n_classes).select(
-            F.col("_id").alias("scan_id"), F.col("_fold").alias("fold"), F.col("_y").alias("class_code"),
-            "probability", "predicted")
+        return gb.boost(rows, [boost_spec(o, 0, 0, p) for o, p in params.items()], n_classes).heldout.select(*columns)
+    if classifier in ("Decision Tree", "Random Forest") and rows.count() <= TASK_ROWS:
+        options = [DEFAULTS[classifier] | p for p in params.values()]
+        inner = rows if "inner" in rows.columns else rows.withColumn("inner", F.lit(None).cast("array<int>"))
+        return side_by_side(inner, [(o, 0, [c]) for c, o in enumerate(folds)], options, n_classes).select(*columns)
 
     def one(o):
-        model = fit_classifier(classifier, rows.where(F.col("fold") != o), n_classes, d, params)
-        return model.transform(rows.where(F.col("fold") == o))
+        return fit_classifier(classifier, rows.where(F.col("fold") != o), n_classes, d, params[o]).transform(
+            rows.where(F.col("fold") == o)).select(*columns)
 
     with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(folds))) as pool:
-        frames = list(pool.map(one, folds))
-    out = frames[0]
-    for fr in frames[1:]:
-        out = out.unionByName(fr)
-    return out
+        return reduce(DataFrame.unionByName, pool.map(one, folds))
+
+
+# ---------------------------------------------------------------- out-of-fold predictions
+
+def out_of_fold(rows: DataFrame, classifier: str, n_classes: int, params: dict | None = None,
+                k_outer: int = OUTER_FOLDS) -> DataFrame:
+    """Each fold predicted by the classifier fitted with ``params`` on the other folds."""
+    params = DEFAULTS.get(classifier, {}) if params is None else params
+    return fit_folds(rows, classifier, dict.fromkeys(range(1, k_outer + 1), params), n_classes)
 
 
 def grid_search(rows: DataFrame, classifier: str, n_classes: int, grid: dict | None = None,
@@ -328,40 +270,16 @@ def grid_search(rows: DataFrame, classifier: str, n_classes: int, grid: dict | N
     dealt = stratified_folds(rows, k=k_inner, seed=seed, fold_col="fold")
     # One "outer" fold (1) with every row in training; ``inner`` holds the dealt search fold.
     staged = dealt.withColumn("inner", F.array(F.col("fold"))).withColumn("fold", F.lit(2))
-    d = len(rows.select("features").first()["features"])
-    if classifier == "Logistic Regression":
-        problems = [Problem(1, i, c, float(p["C"]), str(p["penalty"])) for i in range(1, k_inner + 1)
-                    for c, p in enumerate(cands)]
-        w = fit_many(staged.select("features", "class_code", "fold", "inner"), problems, n_classes, d)
-        wmap = {_inner_key(p.outer, p.inner, p.candidate): v for p, v in w.items()}
-        scored = score_linear(staged.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(len(cands) - 1)))),
-                              wmap, F.concat_ws(":", F.lit(1), F.element_at("inner", 1), "c"))
-        f1 = _inner_f1(scored.withColumn("i", F.element_at("inner", 1)), ["c", "i"])
-    elif classifier == "XGBoost":
-        specs = [gb.BoostSpec(1, i, c, int(p["n_estimators"]), float(p["learning_rate"]), int(p["max_depth"]),
-                              float(p["gamma"]), float(p["subsample"]))
-                 for i in range(1, k_inner + 1) for c, p in enumerate(cands)]
-        res = gb.boost(staged, specs, n_classes, fold_col="fold", inner_col="inner")
-        held = gb.heldout_frame(res, n_classes).where(F.col("inner") > 0)
-        f1 = _inner_f1(held.withColumnRenamed("candidate", "c").withColumnRenamed("inner", "i"), ["c", "i"])
-    else:
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-
-        def task(t):
-            i, group = t
-            train, test = staged.where(F.element_at("inner", 1) != i), staged.where(F.element_at("inner", 1) == i)
-            scores = score_cuts(train, test, [cands[c] for c in group], n_classes)
-            return {(c, i): score for c, score in zip(group, scores)}
-
-        try:
-            with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-                found = list(pool.map(task, [(i, g) for i in range(1, k_inner + 1) for g in shared_growths(cands)]))
-        finally:
-            staged.unpersist()
-        f1 = {key: score for part in found for key, score in part.items()}
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        f1 = search_scores(staged, classifier, cands, n_classes, [1], range(1, k_inner + 1))
+    finally:
+        staged.unpersist()
     per_cand = {}
-    for (c, i), v in f1.items():
+    for (_, c, _), v in f1.items():
         per_cand.setdefault(c, []).append(v)
+    if not per_cand:
+        raise ValueError(f"no candidate of {classifier} could be fitted")
     best, table = _choose(per_cand, len(cands))
     out = [(c + 1, as_text(cands[c]), mean, c == best) for c, mean in table]
     return out, cands[best]
@@ -388,16 +306,16 @@ def fit_with_fallback(train: DataFrame, classifier: str, n_classes: int, grid: d
         try:
             return FallbackFit(fit_classifier(classifier, train, n_classes, d, defaults), {"status": NO_SEARCH},
                                NO_SEARCH, None)
-        except Exception:  # the fold is dropped; the error is kept
+        except FIT_ERRORS:  # the fold is dropped; the error is kept
             return FallbackFit(None, {"status": DEFAULT_FAILED}, DEFAULT_FAILED, traceback.format_exc(limit=3))
     try:
         _, best = grid_search(train.select("scan_id", "features", "class_code"), classifier, n_classes, grid, k_inner,
                               score_single=False)
-        return FallbackFit(fit_classifier(classifier, train, n_classes, d, best), as_text(best), "Tuned", None)
-    except Exception:  # fall back to the default parameters
+        return FallbackFit(fit_classifier(classifier, train, n_classes, d, best), as_text(best), TUNED, None)
+    except FIT_ERRORS:  # fall back to the default parameters
         search_error = traceback.format_exc(limit=3)
     try:
         model = fit_classifier(classifier, train, n_classes, d, defaults)
         return FallbackFit(model, {"status": SEARCH_FAILED}, SEARCH_FAILED, search_error)
-    except Exception:  # neither fit worked
+    except FIT_ERRORS:  # neither fit worked
         return FallbackFit(None, {"status": ALL_FAILED}, ALL_FAILED, search_error + traceback.format_exc(limit=3))

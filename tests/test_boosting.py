@@ -9,8 +9,8 @@ def _data(spark, n=200, seed=0):
     rng = np.random.default_rng(seed)
     y = rng.integers(0, 3, n)
     x = rng.normal(size=(n, 2)) + y[:, None] * 1.5
-    rows = [(i, x[i].tolist(), int(y[i]), 1 + i % 5) for i in range(n)]
-    return spark.createDataFrame(rows, "scan_id long, features array<double>, class_code int, fold int"), x, y
+    rows = [(i, x[i].tolist(), int(y[i]), 1 + i % 5, [i % 3 + 1] * 5) for i in range(n)]
+    return spark.createDataFrame(rows, "scan_id long, features array<double>, class_code int, fold int, inner array<int>"), x, y
 
 
 def test_loss_starts_at_ln_k_and_never_rises(spark):
@@ -24,13 +24,12 @@ def test_loss_starts_at_ln_k_and_never_rises(spark):
 
 def test_stump_matches_brute_force(spark):
     df, x, y = _data(spark, seed=1)
-    res = gb.boost(df, [gb.BoostSpec(0, 0, 0, 1, 1.0, 1)], 3, fold_col=None, bins=16)
-    edges = res.edges
-    bins = gb._bins(x, edges)
+    res = gb.boost(df, [gb.BoostSpec(0, 0, 0, 1, 1.0, 1)], 3, fold_col=None, bins=16, keep_trees=True)
+    edges, trees = res.cells.edges, res.trees[0][0]
+    bins = res.cells.bins(x)
     g = np.full((len(y), 3), 1 / 3) - (y[:, None] == np.arange(3))
     h = 2 * (1 / 3) * (2 / 3)
     for c in range(3):
-        tree = res.trees[0][0][c]
         best = (-np.inf, None)
         G, H = g[:, c].sum(), h * len(y)
         for j in range(2):
@@ -41,30 +40,42 @@ def test_stump_matches_brute_force(spark):
                 if hl < 1 or hr < 1:
                     continue
                 gain = gl ** 2 / (hl + 1) + gr ** 2 / (hr + 1) - G ** 2 / (H + 1)
-                if gain > best[0]:
+                if gain > best[0] + 1e-9:
                     best = (gain, (j, t, -gl / (hl + 1), -gr / (hr + 1)))
         j, t, vl, vr = best[1]
-        assert (tree.feature[0], tree.threshold[0]) == (j, t)
-        assert np.isclose(tree.value[1], vl) and np.isclose(tree.value[2], vr)
+        assert trees.cut[c, 0] == res.cells.first[j] + t
+        assert np.isclose(trees.value[c, 1], vl) and np.isclose(trees.value[c, 2], vr)
 
 
 def test_heldout_probabilities_sum_to_one(spark):
     df, _, y = _data(spark, seed=2)
     res = gb.boost(df, [gb.BoostSpec(o, 0, 0, 3, 0.3, 2) for o in range(1, 6)], 3)
-    out = gb.margins_frame(res, 3).collect()
-    assert len(out) == len(y)
-    assert all(abs(sum(r.probability) - 1) < 1e-9 for r in out)
-    assert np.mean([r.predicted == r._y for r in out]) > 0.6
+    out = res.heldout.collect()
+    assert sorted(r.scan_id for r in out) == list(range(len(y)))
+    assert all(abs(sum(r.probability) - 1) < 1e-9 and r.outer == r.fold for r in out)
+    assert np.mean([r.predicted == r.class_code for r in out]) > 0.6
 
 
-def test_partitioned_and_single_task_paths_agree(spark, monkeypatch):
+def test_trees_are_the_same_wherever_nodes_are_finished(spark):
     df, _, _ = _data(spark, n=240, seed=3)
-    spec = [gb.BoostSpec(0, 0, 0, 3, 0.3, 3)]
-    one = gb.boost(df.coalesce(1), spec, 3, fold_col=None)
-    monkeypatch.setattr(gb, "ROWS_PER_PARTITION", 60)
-    many = gb.boost(df.repartition(4), spec, 3, fold_col=None)
-    for r in range(3):
-        for c in range(3):
-            a, b = one.trees[r][0][c], many.trees[r][0][c]
-            assert a.feature == b.feature and a.threshold == b.threshold
-            assert all(abs(a.value[k] - b.value[k]) < 1e-9 for k in a.value)
+    spec = [gb.BoostSpec(0, 0, 0, 3, 0.3, 4, 0.0, 0.8)]
+    found = [gb.boost(df.repartition(parts), spec, 3, fold_col=None, keep_trees=True, node_rows=rows).trees
+             for parts, rows in ((1, 1000), (4, 1000), (4, 60), (3, 0))]
+    for other in found[1:]:
+        for a, b in zip(found[0], other):
+            leaf = a[0].cut < 0
+            assert (a[0].cut == b[0].cut).all() and np.allclose(a[0].value[leaf], b[0].value[leaf], atol=1e-9)
+
+
+def test_models_trained_together_predict_as_models_trained_alone(spark):
+    df, _, _ = _data(spark, seed=4)
+    specs = [gb.BoostSpec(2, 1, 0, 2, 0.3, 2), gb.BoostSpec(2, 1, 1, 4, 0.3, 2), gb.BoostSpec(3, 0, 2, 3, 0.1, 3)]
+    together = {(r.candidate, r.scan_id): r.probability for r in gb.boost(df, specs, 3, inner_col="inner").heldout.collect()}
+    for spec in specs:
+        train = df.where(gb.learns_from(spec.outer, spec.inner, "fold", "inner"))
+        alone = gb.boost(train, [gb.BoostSpec(0, 0, 0, *list(vars(spec).values())[3:])], 3, fold_col=None, keep_trees=True,
+                         edges=gb.bin_edges(df, 2))
+        held = df.where(f"fold = {spec.outer}") if not spec.inner else df.where("fold != 2 and inner[1] = 1")
+        rows = alone.model(alone.specs[0]).transform(held).collect()
+        assert {i for c, i in together if c == spec.candidate} == {r.scan_id for r in rows}
+        assert all(np.allclose(together[spec.candidate, r.scan_id], r.probability) for r in rows)
