@@ -100,7 +100,8 @@ class Pieces:
                 low = max(0, start - budget)
                 distance, end = closest(item, text[low:start + len(item) + budget])
                 if distance <= budget and distance < best.get(n, (budget + 1,))[0]:
-                    best[n] = (distance, max(0, low + end - len(item)), low + end)
+                    # No earlier end is as close, so the same search backwards from here finds where the stretch starts.
+                    best[n] = (distance, low + end - closest(item[::-1], text[low:low + end][::-1])[1], low + end)
         for n, (distance, start, end) in best.items():
             key, item, budget = self.items[n]
             yield key, start, end, distance, budget, len(WORD.findall(item))
@@ -116,10 +117,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
     out. Each item is cut into one more piece than its budget of edits; whoever holds the item holds a piece intact,
     so only places around exact pieces are measured. Items under least_chars are found with one edit at most, and
     only as whole words; very short ones may be common phrases, which the caller can tell by item_words. Null and
-    empty items are left out; null texts hold nothing. Items travel to the tasks in blocks of block_chars, one pass
+    empty items are left out; null texts hold nothing, and an empty table of either kind gives no rows. Rows with equal or
+    null ids are searched one by one. Items travel to the tasks in blocks of block_chars, one pass
     over the documents each. The driver reads one block at a time; Spark keeps the others, on disk if memory is short.
     """
-    schema = RESULT.format(id=docs.schema[id].dataType.simpleString(), item=items.schema[item_id].dataType.simpleString())
+    # Document ids go through Python as text: a column of numbers with nulls would lose digits there.
+    schema = RESULT.format(id="string", item=items.schema[item_id].dataType.simpleString())
     columns = [c.split()[0] for c in schema.split(", ")]
 
     def search(block: list[tuple]) -> DataFrame:
@@ -132,7 +135,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
                          for leak in pieces.leaks(body)]
                 yield pd.DataFrame(found, columns=columns)
 
-        return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(scan, schema)
+        return docs.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(scan, schema)
 
     found, block, size = None, [], 0
     for key, body in items.select(item_id, item_text).distinct().toLocalIterator():
@@ -144,5 +147,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = 0.05, lea
             block, size = [], 0
         block.append((key, body))
         size += len(body)
-    found = found.union(search(block)) if found else search(block)
-    return found.withColumnRenamed("id", id)
+    if block:
+        found = found.union(search(block)) if found else search(block)
+    if not found:
+        found = docs.sparkSession.createDataFrame([], schema)
+    return found.withColumn("id", F.col("id").cast(docs.schema[id].dataType)).withColumnRenamed("id", id)

@@ -74,7 +74,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as a record of a web archive, read back from the archives."""
     archives = write_archives(table(spark, folder, "pages"), work_folder(spark, "archives"))
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"(-?\d*)$", 1).try_cast("long")
     return read_archives(spark, archives).select(
         number("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))

@@ -15,7 +15,7 @@ MAGIC = b"\x1f\x8b\x08"
 PIECE = 1 << 20
 
 
-def record(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: str, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: str | None) -> bytes:
     """One gzip member holding a response, or a revisit that names the response with the same payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
     block = http + (payload or b"")
@@ -38,16 +38,19 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     pages has page_id, url and html (null: empty). Of equal payloads of at least least_bytes, the page with the
     largest id is stored and the others refer to it. Tasks name their archives anew, so that what a lost or
     repeated task left behind is not in the returned list. folder is any address pyarrow.fs understands.
+    Pages without id are stored, with an empty id in their record. So are all pages that share the largest id of a
+    payload. An empty table gives empty archives.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", body.alias("payload"), F.sha1(body).alias("digest"))
     kept = (pages.select("page_id", F.sha1(body).alias("same"), F.octet_length(body).alias("n"))
             .where(F.col("n") >= least_bytes).groupBy("same").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
+    # Ids go through Python as text: a column of numbers with nulls would lose digits there.
     rows = rows.join(kept, F.col("digest") == F.col("same"), "left").select(
-        "page_id", "url", F.when(F.coalesce(F.col("stored") == F.col("page_id"), F.lit(True)), F.col("payload"))
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", F.when(F.coalesce(F.col("stored") == F.col("page_id"), F.lit(True)), F.col("payload"))
         .alias("payload"), F.octet_length("payload").alias("n_bytes"), "digest",
-        F.when(F.col("stored") != F.col("page_id"), F.col("stored")).alias("refers_to"))
+        F.when(F.col("stored") != F.col("page_id"), F.col("stored").cast("string")).alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(f"{folder}/archives")
@@ -56,7 +59,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 for page, url, payload, n, digest, other in batch.itertuples(index=False, name=None):
-                    size += out.write(record(page, url, payload, int(n), digest, None if pd.isna(other) else int(other)))
+                    size += out.write(record(page, url, payload, int(n), digest, other))
         yield pd.DataFrame({"path": [f"{folder}/archives/{name}"], "bytes": [size]})
 
     rows.mapInPandas(write, "path string, bytes long").write.parquet(f"{folder}/list")
