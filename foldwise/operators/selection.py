@@ -112,11 +112,12 @@ def _inner_f1(preds: DataFrame, keys: Sequence[str]) -> dict:
     return out
 
 
-def nested_cv(rows: DataFrame, data: str, classifier: str, n_classes: int, grid: dict | None = None,
+def nested_cv(rows: DataFrame, data: str, classifier: str | object, n_classes: int, grid: dict | None = None,
               k_outer: int = OUTER_FOLDS, k_inner: int = INNER_FOLDS, defaults: dict | None = None) -> NestedResult:
     """Nested cross-validation of one classifier on one representation.
 
-    ``rows`` holds scan_id, features, class_code, fold and inner (see ``with_inner``).
+    ``rows`` holds scan_id, features, class_code, fold and inner (see ``with_inner``). classifier is one of the library's
+    names, or an object of the caller's with a name and a fit (see ``centroids``), then with its own grid and defaults.
     """
     grid = GRIDS.get(classifier, {}) if grid is None else grid
     defaults = DEFAULTS.get(classifier, {}) if defaults is None else defaults
@@ -143,7 +144,7 @@ def nested_cv(rows: DataFrame, data: str, classifier: str, n_classes: int, grid:
         metrics = weighted_metrics(preds, ["fold"], actual="class_code", predicted="predicted")
         params = rows.sparkSession.createDataFrame([(o, shown) for o, (_, shown) in chosen.items()],
                                                    "fold int, best_params map<string,string>")
-        named = [F.lit(data).alias("data"), F.lit(classifier).alias("classifier"), "fold"]
+        named = [F.lit(data).alias("data"), F.lit(getattr(classifier, "name", classifier)).alias("classifier"), "fold"]
         return NestedResult(metrics.join(F.broadcast(params), "fold").select(*named, "accuracy", "precision", "recall", "f1", "best_params"),
                             preds.select(*named, "scan_id", "class_code", "probability", "predicted"), search, failures)
     finally:
@@ -200,14 +201,19 @@ def search_scores(rows: DataFrame, classifier: str, cands: list[dict], n_classes
         held = gb.boost(rows, specs, n_classes, inner_col="inner").heldout
         return _inner_f1(held.select(F.col("outer").alias("o"), F.col("candidate").alias("c"), F.col("inner").alias("i"),
                                      "class_code", "predicted"), ["o", "c", "i"])
-    tasks = [(o, i, group) for o in folds for i in inner for group in shared_growths(cands)]
-    if rows.count() <= TASK_ROWS:
+    brought = hasattr(classifier, "fit")
+    tasks = [(o, i, group) for o in folds for i in inner for group in (
+        [[c] for c in range(len(cands))] if brought else shared_growths(cands))]
+    if not brought and rows.count() <= TASK_ROWS:
         return {(r["outer"], r["candidate"], r["inner"]): r["f1"] for r in side_by_side(rows, tasks, cands, n_classes).collect()}
 
     def one(task):
         o, i, group = task
         own = F.element_at("inner", F.lit(o))
         train, test = rows.where((F.col("fold") != o) & (own != i)), rows.where((F.col("fold") != o) & (own == i))
+        if brought:
+            scored = classifier.fit(train, n_classes, **cands[group[0]]).transform(test)
+            return {(o, group[0], i): weighted_metrics(scored, [], actual="class_code", predicted="predicted").first()["f1"]}
         return {(o, c, i): score for c, score in zip(group, score_cuts(train, test, [cands[c] for c in group], n_classes))}
 
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
@@ -238,6 +244,10 @@ def fit_folds(rows: DataFrame, classifier: str, params: dict[int, dict], n_class
         return side_by_side(inner, [(o, 0, [c]) for c, o in enumerate(folds)], options, n_classes).select(*columns)
 
     def one(o):
+        if hasattr(classifier, "fit"):
+            scored = classifier.fit(rows.where(F.col("fold") != o), n_classes, **params[o]).transform(rows.where(F.col("fold") == o))
+            return scored.select("scan_id", "fold", "class_code", F.col("probability") if "probability" in scored.columns else F.lit(
+                None).cast("array<double>").alias("probability"), "predicted")
         return fit_classifier(classifier, rows.where(F.col("fold") != o), n_classes, d, params[o]).transform(
             rows.where(F.col("fold") == o)).select(*columns)
 
