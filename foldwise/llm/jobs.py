@@ -47,13 +47,13 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a training mix takes of every document, its sources weighing 5, 2, 1 in turn."""
-    return mix_sources(table(spark, folder, "documents")).select(
+    return mix_sources(table(spark, folder, "documents"), work_folder(spark, "source-mix")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the certain ones, all spans, and the copied examples."""
-    found = scan_secrets(table(spark, folder, "documents"))
+    found = scan_secrets(table(spark, folder, "documents"), work_folder(spark, "secret-scan"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(joined(F.col("base")), 256).alias("base_sha256"),

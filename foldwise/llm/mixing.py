@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from foldwise.llm.lookup import written
 from foldwise.llm.text import WORD_PATTERN
 
 #: Cells that each source's rows are dealt into, so that running sums never need one task per source.
@@ -33,8 +34,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
                     F.least("cap", F.col("weight") * F.max("level").over(everything)).alias("target")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0,
-                seed: int = 11, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def mix_sources(docs: DataFrame, folder: str, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+                max_epochs: float = 2.0, seed: int = 11, id: str = "doc_id", source: str = "source", text: str = "text",
+                whole: bool = False) -> DataFrame:
     """Decide how many words of each document a training mix takes.
 
     Returns one row per input row: id, source, size (words; null text: 0), source_size, target (of its
@@ -42,24 +44,38 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     source; the rest of the target is taken from a seeded order of the source's documents, of which the
     last one gives only its first words. So a source's taken words equal its target to within a word and
     no document exceeds max_epochs times its size, rounded up. Reruns agree. A null source is a source.
+    Rows with equal ids stand at one place of the order; where the rest ends there, they share it equally.
+
+    folder is a new shared folder for the place in each source's order where the rest ends. That is one row per
+    source, so documents are not joined with their verdicts. With whole, a column row holds the input row.
     """
     key = F.xxhash64(F.lit(seed), F.col(id))
-    sized = docs.select(F.col(id).alias("id"), F.col(source).alias("source"),
-                        F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-                        key.alias("key")).withColumn("cell", F.pmod("key", F.lit(CELLS)))
-    cells = sized.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
-    targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")),
-                             weights, share, max_epochs)
-    earlier = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (cells.withColumn("offset", F.coalesce(F.sum("cell_size").over(earlier), F.lit(0)))
-               .join(targets.withColumnRenamed("source", "its_source"),
-                     F.col("source").eqNullSafe(F.col("its_source")))
-               .select("its_source", F.col("cell").alias("its_cell"), "offset", "source_size", "target"))
-    in_cell = Window.partitionBy("source", "cell").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (sized.withColumn("before", F.coalesce(F.sum("size").over(in_cell), F.lit(0)))
-              .join(offsets, F.col("source").eqNullSafe(F.col("its_source")) & (F.col("cell") == F.col("its_cell"))))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.round(F.col("target") - whole * F.col("source_size")) - F.col("offset") - F.col("before")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest.cast("long")))
-    return placed.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target",
-                         (whole * F.col("size") + part).cast("long").alias("taken"))
+    placed = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"), key.alias("key"),
+                         F.pmod(key, F.lit(CELLS)).alias("cell"), *([F.struct("*").alias("row")] if whole else []))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    cells = written(placed.groupBy("source", "cell").agg(F.sum(size).alias("cell_size")), f"{folder}/cells")
+    repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), weights, share, max_epochs)
+    targets = written(targets.select(F.col("source").alias("of"), "source_size", "target", repeats.alias("repeats"), F.round(
+        F.col("target") - repeats * F.col("source_size")).cast("long").alias("rest")), f"{folder}/targets")
+
+    # The rest ends in the first cell that reaches it, and there at the first id that does.
+    by_cell, by_key = Window.partitionBy("source").orderBy("cell"), Window.partitionBy("source").orderBy("key", "id")
+    end_cells = written(
+        cells.withColumn("reached", F.sum("cell_size").over(by_cell))
+        .join(targets, F.col("source").eqNullSafe(F.col("of"))).where("reached >= rest and reached - cell_size < rest")
+        .select("of", F.col("cell").alias("end_cell"), (F.col("rest") - F.col("reached") + F.col("cell_size")).alias("left")),
+        f"{folder}/end-cells")
+    ends = (placed.join(end_cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("end_cell")))
+            .groupBy("source", "end_cell", "left", "key", "id").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+            .withColumn("reached", F.sum("size").over(by_key)).where("reached >= left and reached - size < left")
+            .select(F.col("source").alias("ended"), "end_cell", F.col("key").alias("end_key"), F.col("id").alias("end_id"),
+                    F.expr("(left - reached + size) div rows").alias("part")))
+    ends = written(targets.join(ends, F.col("of").eqNullSafe(F.col("ended")), "left"), f"{folder}/ends")
+
+    here = F.struct("cell", "key", "id")
+    end = F.struct(F.col("end_cell").alias("cell"), F.col("end_key").alias("key"), F.col("end_id").alias("id"))
+    rest = F.when(F.col("end_cell").isNull() | (here > end), 0).when(here < end, F.col("size")).otherwise(F.least("size", "part"))
+    return (placed.withColumn("size", size).join(ends, F.col("source").eqNullSafe(F.col("of")))
+            .select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target",
+                    (F.col("repeats") * F.col("size") + rest).cast("long").alias("taken"), *["row"] * whole))

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from foldwise.llm.components import components
+from foldwise.llm.lookup import split_by_ids, written
 from foldwise.llm.text import byte_words, gram_hashes, word_hashes
 
 #: A block holds about this many n-grams and documents at most, which bounds a task's memory.
@@ -126,12 +127,15 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     rows.select("id", described("text").alias("d")).select("id", "d.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     # Small tables are written before a join, so that Spark knows their size and can spare the large side a shuffle.
-    (sets.where("digest is not null and id is not null").groupBy("digest")
-     .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"),
-          F.first("size_class").alias("size_class")).write.parquet(f"{folder}/distinct"))
-    distinct = spark.read.parquet(f"{folder}/distinct")
+    held = sets.where("digest is not null and id is not null")
+    distinct = written(held.groupBy("digest").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n").alias("n"),
+        F.first("size_class").alias("size_class")), f"{folder}/distinct")
+    later = written(held.select("id", "digest").join(distinct.select("digest", "node"), "digest").where("id != node").select("id"),
+                    f"{folder}/later-copies")
+    maybe_later, first = split_by_ids(held.select("id", "signatures"), later, "id")
     same = Window.partitionBy("signature").orderBy("node")
-    (sets.join(distinct.select("node"), F.col("id") == F.col("node"), "left_semi")
+    (first.union(maybe_later.join(later, "id", "left_anti"))
      .select(F.col("id").alias("node"), F.explode("signatures").alias("signature"))
      .select(F.col("node").alias("a"), F.first("node").over(same).alias("b"))
      .where("a != b").distinct().write.parquet(f"{folder}/candidates"))
@@ -141,17 +145,17 @@ def join_ngrams(docs: DataFrame, folder: str, n: int = 4, percent: int = 85, id:
     members = groups.join(distinct.select("node", "copies", "n", "size_class"), "node").select(
         "*", F.explode(F.array("size_class", F.col("size_class") - 1)).alias("class")).withColumn(
         "lower", F.col("class") == F.col("size_class"))
-    blocks = members.groupBy(F.col("component").alias("of"), F.col("class").alias("in_class")).agg(
+    blocks = written(members.groupBy(F.col("component").alias("of"), F.col("class").alias("in_class")).agg(
         F.ceil(F.greatest(F.sum("n") / BLOCK_GRAMS, F.count("*") / BLOCK_DOCS)).alias("blocks"),
-        F.count("*").alias("size"), F.max("lower").alias("any_lower")).where("size > 1 and any_lower")
+        F.count("*").alias("size"), F.max("lower").alias("any_lower")).where("size > 1 and any_lower"), f"{folder}/blocks")
     members = members.join(blocks, (F.col("component") == F.col("of")) & (F.col("class") == F.col("in_class")))
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     sides = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(
         F.least("block", k).alias("row"), F.greatest("block", k).alias("column")))
-    members.groupBy("node", "copies", "component").agg(F.collect_list(F.struct(
-        "class", "lower", "block", sides.alias("sides"))).alias("places")).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-    cells = (rows.join(places, F.col("id") == F.col("node"))
+    places = written(members.groupBy("node", "copies", "component").agg(F.collect_list(F.struct(
+        "class", "lower", "block", sides.alias("sides"))).alias("places")), f"{folder}/places")
+    candidates, _ = split_by_ids(rows, places.select(F.col("node").alias("id")), "id")
+    cells = (candidates.join(places, F.col("id") == F.col("node"))
              .select("node", "copies", "component", "places", grams("text").alias("grams"))
              .select("node", "copies", "component", "grams", F.explode("places").alias("p"))
              .select("node", "copies", "component", "grams", "p.*")

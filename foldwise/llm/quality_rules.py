@@ -9,6 +9,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 
+from foldwise.llm.lookup import written
 from foldwise.llm.text import byte_words
 
 #: How far below the usual one of its language and length a text's token entropy may lie, in nats; how far
@@ -91,7 +92,7 @@ def usual_entropy(medians: Column, length: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_id", text: str = "text",
-                  lang: str = "lang", cache_size: int = 200_000) -> DataFrame:
+                  lang: str = "lang", cache_size: int = 200_000, whole: bool = False) -> DataFrame:
     """Count repetition in every whole text and hold its vocabulary fit against its language's.
 
     model_path names a sentencepiece vocabulary with byte fallback, read once on the driver; folder is a new
@@ -99,7 +100,8 @@ def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_
     of RESULT, and kept. A text fails the base rules with fewer than 10 words or over 20% of its words in
     repeated five-word runs. Otherwise it is kept unless its figures leave the bands around the medians of
     its language (null is a language), which come from all texts that pass the base rules. Null and empty
-    texts fail. Rows with equal ids are judged one by one.
+    texts fail. Rows with equal ids are judged one by one. With whole, a column row holds the judged row with all its
+    columns, so that nothing needs to be joined to the texts.
     """
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -111,9 +113,9 @@ def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_
             _fertilities[cache_size] = Fertility(model.value, cache_size)
         return pd.DataFrame([measure_text(t, _fertilities[cache_size]) for t in texts], columns=columns)
 
-    docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), measured(text).alias("m")).select(
-        "id", "lang", "m.*", F.log2(F.greatest("m.n_tokens", F.lit(1))).alias("length")).write.parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder)
+    carried = [F.struct("*").alias("row")] if whole else []
+    rows = written(docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), measured(text).alias("m"), *carried).select(
+        "id", "lang", "m.*", F.log2(F.greatest("m.n_tokens", F.lit(1))).alias("length"), *["row"] * whole), f"{folder}/measured")
     sound = rows.where("not base_failed")
     middle = lambda c: F.percentile_approx(c, 0.5, 1000)
     by_lang = sound.groupBy(F.col("lang").alias("a_lang")).agg(
@@ -124,6 +126,6 @@ def quality_rules(docs: DataFrame, model_path: str, folder: str, id: str = "doc_
     fits = ((F.col("entropy") >= usual_entropy(F.col("medians"), F.col("length")) - ENTROPY_BAND)
             & (F.col("chars_per_token") >= F.col("usual_chars") - CHARS_BAND / F.sqrt("n_tokens"))
             & (F.col("byte_share") <= F.col("usual_bytes") + BYTES_BAND))
-    return (rows.join(by_lang, F.col("lang").eqNullSafe(F.col("a_lang")), "left")
-            .join(by_length, F.col("lang").eqNullSafe(F.col("b_lang")), "left")
-            .select(F.col("id").alias(id), *columns, (~F.col("base_failed") & fits).alias("kept")))
+    usual = written(by_lang.join(by_length, F.col("a_lang").eqNullSafe(F.col("b_lang"))).drop("b_lang"), f"{folder}/usual")
+    return rows.join(usual, F.col("lang").eqNullSafe(F.col("a_lang")), "left").select(
+        F.col("id").alias(id), *columns, (~F.col("base_failed") & fits).alias("kept"), *["row"] * whole)

@@ -6,6 +6,8 @@ import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from foldwise.llm.lookup import written
+
 #: The kinds whose matches always count, in the order that breaks ties: name, pattern, least length of
 #: the secret part, and the group that is the secret part.
 BASE_KINDS = (
@@ -68,7 +70,7 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, max_owners: int = 2, id: str = "doc_id", text: str = "text",
+def scan_secrets(docs: DataFrame, folder: str, max_owners: int = 2, id: str = "doc_id", text: str = "text",
                  owner: str = "source", repository: str = "doc_id", max_repositories: int = 3) -> DataFrame:
     """Find the secrets of every whole text.
 
@@ -79,7 +81,8 @@ def scan_secrets(docs: DataFrame, max_owners: int = 2, id: str = "doc_id", text:
     one, for the first of their owners; texts of two words at most, such as a label and its key, count each, as they
     are equal wherever the key is pasted. Base spans stay in spans even if copied. Offsets count code points,
     the end is exclusive. A null text has no spans; null owners count as one owner. The secrets of rows without
-    id are counted, but never reported as copied.
+    id are counted, but never reported as copied. folder is a new shared folder for the spans, which are read
+    more than once.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
@@ -89,8 +92,8 @@ def scan_secrets(docs: DataFrame, max_owners: int = 2, id: str = "doc_id", text:
                        F.array_sort(F.concat(*[_matches(body, *k) for k in BASE_KINDS])).alias("base"),
                        F.filter(_matches(body, *OPAQUE), lambda s: _looks_random(s["secret"])).alias("opaque"))
     # An opaque word that a base span covers already is not reported twice.
-    rows = rows.withColumn("opaque", F.filter("opaque", lambda a: ~F.exists("base", lambda b: (
-        b["start"] < a["end"]) & (a["start"] < b["end"]))))
+    rows = written(rows.withColumn("opaque", F.filter("opaque", lambda a: ~F.exists("base", lambda b: (
+        b["start"] < a["end"]) & (a["start"] < b["end"])))), folder)
     held = rows.select("id", "owner", "repository", "copy", F.explode(F.concat("base", "opaque")).alias("span"))
     # A full stop or padding after a secret belongs to it in some kinds only.
     held = held.withColumn("digest", F.sha2(F.rtrim("span.secret", F.lit(".=")), 256))
