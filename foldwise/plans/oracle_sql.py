@@ -267,12 +267,12 @@ SELECT run_id, classifier, max(f1_mean) FILTER (WHERE data = 'Raw') AS f1_raw,
 FROM res GROUP BY ALL"""
 COMPARISON_TABLE_SQL = f"""WITH {_FOLDS}
 SELECT classifier,
-  round_even(avg(accuracy_mean) FILTER (WHERE data = 'LDA') * 1e4, 0) / 1e4 AS accuracy_mean_lda,
-  round_even(avg(accuracy_mean) FILTER (WHERE data = 'PCA') * 1e4, 0) / 1e4 AS accuracy_mean_pca,
-  round_even(avg(accuracy_mean) FILTER (WHERE data = 'Raw') * 1e4, 0) / 1e4 AS accuracy_mean_raw,
-  round_even(avg(f1_mean) FILTER (WHERE data = 'LDA') * 1e4, 0) / 1e4 AS f1_mean_lda,
-  round_even(avg(f1_mean) FILTER (WHERE data = 'PCA') * 1e4, 0) / 1e4 AS f1_mean_pca,
-  round_even(avg(f1_mean) FILTER (WHERE data = 'Raw') * 1e4, 0) / 1e4 AS f1_mean_raw
+  round_even(avg(round_even(accuracy_mean * 1e4, 0)) FILTER (WHERE data = 'LDA'), 0) / 1e4 AS accuracy_mean_lda,
+  round_even(avg(round_even(accuracy_mean * 1e4, 0)) FILTER (WHERE data = 'PCA'), 0) / 1e4 AS accuracy_mean_pca,
+  round_even(avg(round_even(accuracy_mean * 1e4, 0)) FILTER (WHERE data = 'Raw'), 0) / 1e4 AS accuracy_mean_raw,
+  round_even(avg(round_even(f1_mean * 1e4, 0)) FILTER (WHERE data = 'LDA'), 0) / 1e4 AS f1_mean_lda,
+  round_even(avg(round_even(f1_mean * 1e4, 0)) FILTER (WHERE data = 'PCA'), 0) / 1e4 AS f1_mean_pca,
+  round_even(avg(round_even(f1_mean * 1e4, 0)) FILTER (WHERE data = 'Raw'), 0) / 1e4 AS f1_mean_raw
 FROM res GROUP BY classifier ORDER BY classifier"""
 BEST_MODEL_SQL = f"""WITH {_FOLDS}
 SELECT run_id, arg_min(data, (-f1_mean, run_order)) AS data, arg_min(classifier, (-f1_mean, run_order)) AS classifier,
