@@ -14,7 +14,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,23 +61,22 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no sheet")
 
 
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"upload_id": [], "sheet_xml": [], "strings_xml": [], "error": []}
-        for uid, content in zip(pdf["upload_id"], pdf["content"]):
+SHEET_PARTS = pa.schema([("upload_id", pa.int64()), ("sheet_xml", pa.string()), ("strings_xml", pa.string()), ("error", pa.string())])
+
+
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hands back each upload on its own: sheets are many times larger than their files, so a task holds only one's text."""
+    for batch in batches:
+        for uid, content in zip(batch.column("upload_id"), batch.column("content")):
             sheet, strings, error = None, None, None
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as z:
                     sheet = z.read(_first_sheet_path(z)).decode("utf-8")
                     if "xl/sharedStrings.xml" in z.namelist():
                         strings = z.read("xl/sharedStrings.xml").decode("utf-8")
             except Exception as err:  # not a readable workbook: quarantined with the reason
                 sheet, error = None, f"{type(err).__name__}: {err}"
-            out["upload_id"].append(int(uid))
-            out["sheet_xml"].append(sheet)
-            out["strings_xml"].append(strings)
-            out["error"].append(error)
-        yield pd.DataFrame(out)
+            yield pa.RecordBatch.from_pylist([{"upload_id": uid.as_py(), "sheet_xml": sheet, "strings_xml": strings, "error": error}], SHEET_PARTS)
 
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def distinct_uploads(uploads: DataFrame) -> DataFrame:
 
 def unzip_sheets(uploads: DataFrame) -> DataFrame:
     """(upload_id, sheet_xml, strings_xml, error): the first sheet of every upload, in parallel."""
-    return uploads.select("upload_id", "content").mapInPandas(
+    return uploads.select("upload_id", "content").mapInArrow(
         _unzip, "upload_id long, sheet_xml string, strings_xml string, error string")
 
 

@@ -2,10 +2,13 @@
 
 import datetime
 import io
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
+
 from foldwise.schema import SHAPE_COLUMNS, UPLOAD_SCHEMA
-from foldwise.sources.workbooks import read_workbooks
+from foldwise.sources.workbooks import _unzip, read_workbooks
 
 HEADER = SHAPE_COLUMNS + ["Class"]
 
@@ -162,3 +165,18 @@ def test_matches_independent_reading(spark, data_root):
                 want = None
             assert getattr(row, c) == want
         assert row.Class == (rec.get("Class") or None)
+
+
+def test_unzipping_holds_one_sheet_whatever_the_number_of_uploads():
+    content = _xlsx([HEADER] + [[1.5] * 16 + ["SEKER"]] * 5000)
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        size = z.getinfo("xl/worksheets/sheet1.xml").file_size
+    uploads = pa.RecordBatch.from_pydict({"upload_id": list(range(20)), "content": [content] * 20})
+    tracemalloc.start()
+    try:
+        found = [(out.column("upload_id")[0].as_py(), out.num_rows) for out in _unzip(iter([uploads]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(i, 1) for i in range(20)]
+    assert peak < 6 * size
