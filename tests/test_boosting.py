@@ -79,3 +79,19 @@ def test_models_trained_together_predict_as_models_trained_alone(spark):
         rows = alone.model(alone.specs[0]).transform(held).collect()
         assert {i for c, i in together if c == spec.candidate} == {r.scan_id for r in rows}
         assert all(np.allclose(together[spec.candidate, r.scan_id], r.probability) for r in rows)
+
+
+def test_what_moves_between_tasks_does_not_grow_with_the_rows(spark, monkeypatch):
+    df, _, _ = _data(spark, n=6000, seed=5)
+    moved, deal = [], type(df).repartition
+
+    def watched(frame, *by):
+        if len(by) > 1:
+            moved.append(frame)
+        return deal(frame, *by)
+
+    monkeypatch.setattr(type(df), "repartition", watched)
+    gb.boost(df.coalesce(1), [gb.BoostSpec(0, 0, 0, 1, 0.3, 2)], 3, fold_col=None, keep_trees=True, node_rows=5000)
+    sizes = [frame.selectExpr("sum(octet_length(margin))").first()[0] for frame in moved]
+    # At most two nodes per class and pass are added up or taken from the pass before, with two sums for each of 64 cells.
+    assert len(sizes) == 2 and max(sizes) <= 4 * 3 * 2 * 64 * 8 * 2
