@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.functions.quantiles import exact_quantiles
+from foldwise.functions.quantiles import column_quantiles, exact_quantiles
 
 
 def _check(spark, values, direct_limit):
@@ -26,3 +26,17 @@ def test_refinement_matches_numpy(spark):
 @given(st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=2, max_size=40))
 def test_refinement_property(spark, values):
     _check(spark, values, direct_limit=1)
+
+
+def test_whole_columns_are_read_in_place_and_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    spread = np.concatenate([rng.normal(size=500) * 10.0 ** rng.integers(-9, 9, 500), np.full(99, -0.0)])
+    rows = [(float(v), None if i % 3 else float(i % 7), None) for i, v in enumerate(spread)]
+    df = spark.createDataFrame(rows, "spread double, ties double, empty double").repartition(3)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    for few in (0, 10 ** 9):
+        got = column_quantiles(df, df.columns, probs, few=few)
+        assert set(got) == {"spread", "ties"}
+        for at, name in enumerate(["spread", "ties"]):
+            want = np.quantile([r[at] for r in rows if r[at] is not None], probs)
+            assert np.allclose([got[name][p] for p in probs], want, rtol=1e-12, atol=0)
